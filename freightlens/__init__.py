@@ -15,8 +15,5 @@ Layout:
 * ``jobs``       one entry point per job taking ``(spark, data_dir)``
 """
 
-CARRIERS = ("hapag", "cma", "one", "zim", "maersk")
-"""All carriers in tie-break order: on equal prices the earlier one wins."""
-
-ITEMIZED_CARRIERS = ("hapag", "maersk")
-FLAT_RATE_CARRIERS = ("cma", "one", "zim")
+from freightlens.carriers import CARRIERS, FLAT, ITEMIZED
+__all__ = ["CARRIERS", "FLAT", "ITEMIZED"]

@@ -48,11 +48,12 @@ def clean_route_ids(route_sheet: DataFrame, lane_sheet: DataFrame, rate_sheet: D
     return out
 
 
-def clean_route_flags(route_sheet: DataFrame) -> DataFrame:
+def clean_route_flags(route_sheet: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Import, special and granite flags of every catalog row, as the pricing rules read them."""
     dtype = route_sheet.schema["route_id"].dataType
     return route_sheet.select(
         F.col("row_no").cast("bigint").alias("row_no"),
+        *keep,
         T.clean_route_id(F.col("route_id"), dtype).alias("route_id"),
         T.import_flag(F.col("import_flag")).alias("include_import"),
         T.filled_flag(F.col("special_flag")).alias("is_special"),
