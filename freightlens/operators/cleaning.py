@@ -146,7 +146,7 @@ def conform_headers(
     return df.select(*cols)
 
 
-def _conformed_rate_rows(rate_sheet: DataFrame) -> DataFrame:
+def conformed_rate_rows(rate_sheet: DataFrame) -> DataFrame:
     df = conform_headers(rate_sheet, RATE_SHEET_HEADERS, RATE_SHEET_REQUIRED)
     dtype = df.schema["route_id"].dataType
     if isinstance(df.schema["price"].dataType, NumericType):
@@ -171,7 +171,7 @@ def conform_rate_sheets(rate_sheet: DataFrame) -> DataFrame:
     Rows without a route id are left out here and reported by ``rejected_rate_rows``;
     a missing route-id or price column fails the job.
     """
-    rows = _conformed_rate_rows(rate_sheet)
+    rows = conformed_rate_rows(rate_sheet)
     return rows.filter(F.col("route_id").isNotNull()).select(
         "row_no", "carrier", "route_id", "price", "transit_time", "free_time", "dthc"
     )
@@ -179,7 +179,7 @@ def conform_rate_sheets(rate_sheet: DataFrame) -> DataFrame:
 
 def rejected_rate_rows(rate_sheet: DataFrame) -> DataFrame:
     """Rate-sheet rows set aside: blank route id, or a price that does not parse."""
-    rows = _conformed_rate_rows(rate_sheet)
+    rows = conformed_rate_rows(rate_sheet)
     blank = rows.filter(F.col("route_id").isNull()).select(
         "row_no", F.lit("blank route id").alias("reason")
     )

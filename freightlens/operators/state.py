@@ -308,9 +308,9 @@ def compact_quote_state(quote_captures: DataFrame) -> DataFrame:
     captured = ntz_micros(F.col("captured_at"))
     is_cma = F.col("carrier") == "cma"
     # Newest capture first; on equal capture times the earlier landing wins. cma: last landed row.
-    status_order = F.when(is_cma, F.struct(F.lit(0).cast("long"), landed, F.col("capture_id"))).otherwise(
-        F.struct(captured, -landed, -F.col("capture_id"))
-    )
+    status_order = F.when(
+        is_cma, F.struct(F.lit(0).cast("long").alias("a"), landed.alias("b"), F.col("capture_id").alias("c"))
+    ).otherwise(F.struct(captured.alias("a"), (-landed).alias("b"), (-F.col("capture_id")).alias("c")))
     charges_order = F.when(is_success(F.col("status")) | is_cma, status_order)
     return caps.groupBy("carrier", F.col("_lane").alias("lane_key")).agg(
         F.max_by("capture_id", status_order).alias("status_capture"),
