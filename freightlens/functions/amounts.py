@@ -16,7 +16,7 @@ deletes commas). The result must be an optional ``-``, digits and at most one ``
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -28,51 +28,124 @@ DIALECTS = ("sheet", "hapag", "maersk", "cma")
 _PLAIN_NUMBER = r"^-?(\d+(\.\d*)?|\.\d+)$"
 
 
-def _dot_decimal(t: Column) -> Column:
-    return F.regexp_replace(t, ",", "")
+def _pick(dialect: str | Column, per_dialect: dict[str, Column]) -> Column:
+    """The expression of ``dialect``: a fixed name, or a column naming the dialect per row."""
+    if isinstance(dialect, str):
+        if dialect not in DIALECTS:
+            raise ValueError(f"unknown amount dialect {dialect!r}; expected one of {DIALECTS}")
+        return per_dialect[dialect]
+    out = F.lit(None)
+    for name in DIALECTS:
+        out = F.when(dialect == name, per_dialect[name]).otherwise(out)
+    return out
 
 
-def _comma_decimal(t: Column) -> Column:
-    return F.translate(F.regexp_replace(t, r"\.", ""), ",", ".")
+def compact_text(c: Column, dialect: str | Column) -> Column:
+    """Trimmed text; every dialect but ``sheet`` also drops inner (Unicode) whitespace."""
+    squeezed = F.regexp_replace(c, r"(?U)\s", "")
+    return _pick(dialect, {"sheet": utrim(c), "hapag": squeezed, "maersk": squeezed, "cma": squeezed})
 
 
-def normalize_number_text(c: Column, dialect: str) -> Column:
-    """Rewrite amount text into plain ``-123.45`` form under ``dialect`` (no validation)."""
-    if dialect not in DIALECTS:
-        raise ValueError(f"unknown amount dialect {dialect!r}; expected one of {DIALECTS}")
-    t = utrim(c)
-    if dialect != "sheet":
-        t = F.regexp_replace(t, r"(?U)\s", "")
-    if dialect == "cma":
-        return F.regexp_replace(t, ",", "")
+# Characters handed to ``translate(t, chars, ".")``: the first becomes the decimal point and
+# the others are deleted. NUL never occurs in amount text, so it stands for "nothing".
+_KEEP = "\u0000"
+_DROP_COMMAS = "\u0000,"
+_DROP_DOTS = ",."
+
+
+def _separator_chars(t: Column, dialect: str | Column) -> Column:
+    """Which separators of compacted text ``t`` to rewrite, as ``translate`` characters.
+
+    Keep the text, delete commas (dot is the decimal mark), or delete dots and turn the
+    comma into the decimal point.
+    """
+    ends_comma_dd = t.rlike(r",\d{1,2}$")
+    comma_decimal = _pick(
+        dialect,
+        {"sheet": t.rlike(r"^[^,]*,\d{1,2}$"), "hapag": ends_comma_dd, "maersk": ends_comma_dd, "cma": F.lit(False)},
+    )
+    dot_keep = _pick(
+        dialect,
+        {
+            "sheet": t.rlike(r"^[^.]*\.\d{1,2}$"),
+            "hapag": ~t.rlike(r"\.\d{3}$"),
+            "maersk": t.rlike(r"\.\d{1,2}$"),
+            "cma": F.lit(True),
+        },
+    )
     has_dot = t.contains(".")
     has_comma = t.contains(",")
-    both = F.when(t.rlike(r"\.[^,]*$"), _dot_decimal(t)).otherwise(_comma_decimal(t))
-    if dialect == "sheet":
-        only_comma = F.when(t.rlike(r"^[^,]*,\d{1,2}$"), F.translate(t, ",", ".")).otherwise(
-            F.regexp_replace(t, ",", "")
-        )
-        only_dot = F.when(t.rlike(r"^[^.]*\.\d{1,2}$"), t).otherwise(F.regexp_replace(t, r"\.", ""))
-    else:
-        only_comma = F.when(t.rlike(r",\d{1,2}$"), F.translate(t, ",", ".")).otherwise(
-            F.regexp_replace(t, ",", "")
-        )
-        if dialect == "maersk":
-            only_dot = F.when(t.rlike(r"\.\d{1,2}$"), t).otherwise(F.regexp_replace(t, r"\.", ""))
-        else:
-            only_dot = F.when(t.rlike(r"\.\d{3}$"), F.regexp_replace(t, r"\.", "")).otherwise(t)
+    chars = (
+        F.when(has_dot & has_comma, F.when(t.rlike(r"\.[^,]*$"), F.lit(_DROP_COMMAS)).otherwise(F.lit(_DROP_DOTS)))
+        .when(has_comma, F.when(comma_decimal, F.lit(_DROP_DOTS)).otherwise(F.lit(_DROP_COMMAS)))
+        .when(has_dot, F.when(dot_keep, F.lit(_KEEP)).otherwise(F.lit(_DROP_DOTS)))
+        .otherwise(F.lit(_KEEP))
+    )
+    if isinstance(dialect, str):
+        return F.lit(_DROP_COMMAS) if dialect == "cma" else chars
+    return F.when(dialect == "cma", F.lit(_DROP_COMMAS)).otherwise(chars)
+
+
+def rewrite_separators(t: Column, dialect: str | Column, chars: Column | None = None) -> Column:
+    """Rewrite compacted text into plain ``-123.45`` form (no validation).
+
+    The rules only decide which separator is the decimal mark, so the rewrite is one
+    ``translate``.
+    """
+    return F.call_function("translate", t, _separator_chars(t, dialect) if chars is None else chars, F.lit("."))
+
+
+def plain_to_money(s: Column) -> Column:
+    """``decimal(20,6)`` of plain number text (optional '-', digits, at most one '.'), else NULL."""
+    return F.regexp_extract(s, _PLAIN_NUMBER, 0).try_cast(MONEY)
+
+
+def normalize_number_text(c: Column, dialect: str | Column) -> Column:
+    """Rewrite amount text into plain ``-123.45`` form under ``dialect`` (no validation)."""
+    return rewrite_separators(compact_text(c, dialect), dialect)
+
+
+def parse_amount(c: Column, dialect: str | Column) -> Column:
+    """Parse amount text into ``decimal(20,6)`` under ``dialect``; NULL when it is not a number.
+
+    For one column of plain text this is a compact expression. Inside larger plans prefer
+    ``with_amount``, which evaluates the intermediate text once per row.
+    """
+    return plain_to_money(normalize_number_text(c, dialect))
+
+
+def with_amount(df: DataFrame, out: str, text: Column, dialect: str | Column) -> DataFrame:
+    """Add ``out``: ``text`` parsed under ``dialect`` (a name, or a column of names per row).
+
+    The compacted and rewritten texts are projected as their own columns, so each regular
+    expression runs once per row and the generated code stays small.
+    """
+    t = f"_{out}_text"
     return (
-        F.when(has_dot & has_comma, both)
-        .when(has_comma, only_comma)
-        .when(has_dot, only_dot)
-        .otherwise(t)
+        df.withColumn(t, compact_text(text, dialect))
+        .withColumn(out, plain_to_money(rewrite_separators(F.col(t), dialect)))
+        .drop(t)
     )
 
 
-def parse_amount(c: Column, dialect: str) -> Column:
-    """Parse amount text into ``decimal(20,6)`` under ``dialect``; NULL when it is not a number."""
-    s = normalize_number_text(c, dialect)
-    return F.when(s.rlike(_PLAIN_NUMBER), s.try_cast(MONEY))
+# The first number-like run of money text, with an adjacent minus: '-', U+2212 or U+2013.
+_MONEY_RUN = r"([-\u2212\u2013]?\d[\d.,\s]*)"
+
+
+def money_number_text(c: Column) -> Column:
+    """The number-like run of money text with its sign as ``-``; ``''`` when there is none."""
+    return F.translate(F.regexp_extract(c, _MONEY_RUN, 1), "\u2212\u2013", "--")
+
+
+def with_money(df: DataFrame, currency_out: str, amount_out: str, text: Column) -> DataFrame:
+    """Add the currency and amount of money text (see ``split_money_currency`` / ``split_money_amount``)."""
+    run = f"_{amount_out}_run"
+    return with_amount(
+        df.withColumn(currency_out, split_money_currency(text)).withColumn(run, money_number_text(text)),
+        amount_out,
+        F.col(run),
+        "maersk",
+    ).drop(run)
 
 
 def split_money_currency(c: Column) -> Column:
@@ -86,12 +159,7 @@ def split_money_amount(c: Column) -> Column:
 
     U+2212 (minus sign) and U+2013 (en dash) count as a minus as well as ``-``.
     """
-    u = F.upper(utrim(c))
-    pattern = r"([-−–]?)(\d[\d.,\s]*)"
-    sign = F.regexp_extract(u, pattern, 1)
-    run = F.regexp_extract(u, pattern, 2)
-    text = F.concat(F.when(sign != "", F.lit("-")).otherwise(F.lit("")), run)
-    return F.when(run != "", parse_amount(text, "maersk"))
+    return parse_amount(money_number_text(c), "maersk")
 
 
 def currency_loose(c: Column) -> Column:

@@ -121,8 +121,8 @@ def _lines_of(t: Tables, carrier: str) -> DataFrame:
 
 def convert_usd_base(spark, data_dir):
     run = _run(spark, data_dir)
-    lines = _lines_of(run.t, "hapag").select(
-        "capture_id", "line_no", "currency", A.parse_amount(F.col("amount"), "hapag").alias("amount")
+    lines = A.with_amount(_lines_of(run.t, "hapag"), "_amt", F.col("amount"), "hapag").select(
+        "capture_id", "line_no", "currency", F.col("_amt").alias("amount")
     )
     return fx.convert_base(lines, run.rates).select("capture_id", "line_no", "currency", "amount", "converted")
 

@@ -200,10 +200,7 @@ def amount_texts(charge_lines: DataFrame, rate_sheet: DataFrame) -> DataFrame:
     )
     dialects = F.explode(F.array(*[F.lit(d) for d in A.DIALECTS])).alias("dialect")
     per_dialect = texts.select("text", dialects)
-    amount = F.lit(None).cast(A.MONEY)
-    for d in A.DIALECTS:
-        amount = F.when(F.col("dialect") == d, A.parse_amount(F.col("text"), d)).otherwise(amount)
-    return per_dialect.select("text", "dialect", amount.alias("amount"))
+    return A.with_amount(per_dialect, "amount", F.col("text"), F.col("dialect")).select("text", "dialect", "amount")
 
 
 def money_texts(charge_lines: DataFrame, quote_captures: DataFrame) -> DataFrame:
@@ -215,11 +212,7 @@ def money_texts(charge_lines: DataFrame, quote_captures: DataFrame) -> DataFrame
         .filter(F.col("text").isNotNull())
         .distinct()
     )
-    return texts.select(
-        "text",
-        A.split_money_currency(F.col("text")).alias("currency"),
-        A.split_money_amount(F.col("text")).alias("amount"),
-    )
+    return A.with_money(texts, "currency", "amount", F.col("text")).select("text", "currency", "amount")
 
 
 def currency_texts(charge_lines: DataFrame, quote_captures: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from freightlens.functions import amounts as A
 from freightlens.functions.text import utrim
 from freightlens.operators.cleaning import conformed_rate_rows, rejected_lanes
 from freightlens.functions.terms import clean_route_id
+from freightlens.operators.state import carrier_dialect
 
 
 def quarantine_bad_rows(
@@ -43,13 +44,10 @@ def quarantine_bad_rows(
         .select("capture_id", "line_no", "amount")
         .join(quote_captures.select("capture_id", "carrier"), "capture_id")
     )
-    parsed = F.lit(None).cast(A.MONEY)
-    for carrier, cfg in CARRIER_SETTINGS.items():
-        if cfg["kind"] != "itemized" and carrier != "cma":
-            continue
-        p = A.split_money_amount(F.col("amount")) if cfg["fx"] == "direct" else A.parse_amount(F.col("amount"), cfg["dialect"])
-        parsed = F.when(F.col("carrier") == carrier, p).otherwise(parsed)
-    bad = lines.filter(parsed.isNull()).select(
+    direct = F.col("carrier").isin(*[c for c, cfg in CARRIER_SETTINGS.items() if cfg["fx"] == "direct"])
+    text = F.when(direct, A.money_number_text(F.col("amount"))).otherwise(F.col("amount"))
+    parsed = A.with_amount(lines.withColumn("_src", text), "_parsed", F.col("_src"), carrier_dialect(F.col("carrier")))
+    bad = parsed.filter(F.col("_parsed").isNull()).select(
         F.lit("charge_lines").alias("table"),
         F.concat_ws(":", F.col("capture_id").cast("string"), F.col("line_no").cast("string")).alias("ref"),
         F.lit("bad amount").alias("reason"),

@@ -164,24 +164,32 @@ def _mode_filter(modes: dict[str, str] | None) -> Column:
     return ~in_replace | (F.col("c.capture_id") == F.col("l.success_capture_id"))
 
 
+def carrier_dialect(carrier: Column) -> Column:
+    """Amount dialect of each row's carrier."""
+    out = F.lit(None).cast("string")
+    for name, cfg in CARRIER_SETTINGS.items():
+        out = F.when(carrier == name, F.lit(cfg["dialect"])).otherwise(out)
+    return out
+
+
 def parsed_charges(df: DataFrame) -> DataFrame:
     """Add original ``orig_currency`` and ``orig_amount`` by each carrier's dialect.
 
     Itemized money text (``'USD 1,234.56'``) is split into currency and amount; the
     currency column is used when the text has none.
     """
-    amount = F.lit(None).cast(A.MONEY)
-    currency = F.col("currency")
-    for carrier, cfg in CARRIER_SETTINGS.items():
-        is_c = F.col("carrier") == carrier
-        if cfg["fx"] == "direct":
-            amount = F.when(is_c, A.split_money_amount(F.col("amount_text"))).otherwise(amount)
-            currency = F.when(
-                is_c, F.coalesce(A.split_money_currency(F.col("amount_text")), F.upper(utrim(F.col("currency"))))
-            ).otherwise(currency)
-        else:
-            amount = F.when(is_c, A.parse_amount(F.col("amount_text"), cfg["dialect"])).otherwise(amount)
-    return df.withColumn("orig_amount", amount).withColumn("orig_currency", currency)
+    direct = carriers_with("fx", "direct")
+    is_direct = F.col("carrier").isin(*direct) if direct else F.lit(False)
+    text = F.when(is_direct, A.money_number_text(F.col("amount_text"))).otherwise(F.col("amount_text"))
+    currency = F.when(
+        is_direct, F.coalesce(A.split_money_currency(F.col("amount_text")), F.upper(utrim(F.col("currency"))))
+    ).otherwise(F.col("currency"))
+    with_text = df.withColumn("_amount_src", text).withColumn("_dialect", carrier_dialect(F.col("carrier")))
+    return (
+        A.with_amount(with_text, "orig_amount", F.col("_amount_src"), F.col("_dialect"))
+        .withColumn("orig_currency", currency)
+        .drop("_amount_src", "_dialect")
+    )
 
 
 def usd_charges(df: DataFrame, rates: DataFrame | None) -> DataFrame:
