@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import amounts as A
-from freightlens.operators import catalog, charges, cleaning, fx, logs, offers, pricing, quarantine, queue, rules, state
+from freightlens.operators import catalog, charges, cleaning, extract, fx, logs, offers, pricing, quarantine, queue, rules, state
+from freightlens.sources import pages
 from freightlens.plans.comparison import PricingRun, default_as_of
 from freightlens.sources.tables import Tables
 
@@ -337,3 +338,36 @@ def classify_log_lines(spark, data_dir):
 
 def log_transitions(spark, data_dir):
     return logs.log_transitions(Tables(spark, data_dir).console_logs)
+
+
+# ---- saved pages ----------------------------------------------------------------------
+
+def _page_rows(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return t, pages.page_rows(t.capture_pages)
+
+
+def extract_grouped_charges(spark, data_dir):
+    return extract.extract_grouped_charges(_page_rows(spark, data_dir)[1])
+
+
+def extract_itemized_charges(spark, data_dir):
+    return extract.extract_itemized_charges(_page_rows(spark, data_dir)[1])
+
+
+def extract_rate_table(spark, data_dir):
+    return extract.extract_rate_table(_page_rows(spark, data_dir)[1])
+
+
+def extract_quote_details(spark, data_dir):
+    t, rows = _page_rows(spark, data_dir)
+    return extract.extract_quote_details(rows, t.capture_pages, t.quote_captures)
+
+
+def classify_captures(spark, data_dir):
+    return extract.classify_captures(Tables(spark, data_dir).capture_pages)
+
+
+def ingest_page_charges(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return extract.ingest_page_charges(t.capture_pages, t.quote_captures)[0]
