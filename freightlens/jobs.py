@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions import amounts as A
 from freightlens.operators import catalog, charges, cleaning, extract, fx, logs, offers, pricing, quarantine, queue, rules, state
-from freightlens.sources import pages
+from freightlens.sources import pages, snapshots, workspace
 from freightlens.plans.comparison import PricingRun, default_as_of
 from freightlens.sources.tables import Tables
 
@@ -371,3 +371,32 @@ def classify_captures(spark, data_dir):
 def ingest_page_charges(spark, data_dir):
     t = Tables(spark, data_dir)
     return extract.ingest_page_charges(t.capture_pages, t.quote_captures)[0]
+
+
+def clean_text(spark, data_dir):
+    t = Tables(spark, data_dir)
+    return cleaning.text_values(t.route_sheet, t.quote_captures, t.location_options)
+
+
+# ---- wide snapshots -------------------------------------------------------------------
+
+def _snapshot_cells(run: PricingRun) -> DataFrame:
+    return snapshots.snapshot_cells(run.quotes.select(*state.QUOTE_COLUMNS), snapshots.latest_lane_places(run.captures))
+
+
+def write_quote_snapshot(spark, data_dir):
+    """Write the current quote state as one wide CSV folder per carrier; return its long cells."""
+    run = _run(spark, data_dir)
+    cells = _snapshot_cells(run).persist()
+    snapshots.write_snapshot(cells, workspace.run_folder(spark, "quote_snapshot"))
+    return cells
+
+
+def unpivot_charges(spark, data_dir):
+    """Charges read back from the wide snapshot files written from the current quote state."""
+    run = _run(spark, data_dir)
+    folder = workspace.run_folder(spark, "quote_snapshot")
+    snapshots.write_snapshot(_snapshot_cells(run), folder)
+    scanned = snapshots.scan_quote_csv(spark, folder)
+    carrier = F.regexp_extract(F.col("file"), r"/([^/]+)/[^/]+$", 1)
+    return snapshots.unpivot_charges(scanned.select(carrier.alias("carrier"), F.col("key").alias("lane_key"), "column", "value"))

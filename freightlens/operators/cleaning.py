@@ -256,3 +256,19 @@ def clean_messages(quote_captures: DataFrame) -> DataFrame:
     return quote_captures.filter(F.col("message").isNotNull()).select(
         "capture_id", clean_message(F.col("message")).alias("message")
     )
+
+
+def text_values(route_sheet: DataFrame, quote_captures: DataFrame, location_options: DataFrame) -> DataFrame:
+    """Each distinct place name or suggestion text, repaired and folded for matching."""
+    from freightlens.functions.fold import repaired_and_folded
+
+    texts = (
+        route_sheet.select(F.col("origin").alias("text"))
+        .unionByName(route_sheet.select(F.col("destination").alias("text")))
+        .unionByName(quote_captures.select(F.col("origin").alias("text")))
+        .unionByName(quote_captures.select(F.col("destination").alias("text")))
+        .unionByName(location_options.select(F.col("option_text").alias("text")))
+        .filter(F.col("text").isNotNull())
+        .distinct()
+    )
+    return texts.select("text", repaired_and_folded(F.col("text")).alias("_t")).select("text", "_t.repaired", "_t.folded")
