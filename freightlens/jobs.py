@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions import amounts as A
 from freightlens.operators import catalog, charges, cleaning, extract, fx, logs, offers, pricing, quarantine, queue, rules, state
-from freightlens.sources import pages, snapshots, workspace
+from freightlens.sources import files, pages, snapshots, workspace
 from freightlens.plans.comparison import PricingRun, default_as_of
 from freightlens.sources.tables import Tables
 
@@ -400,3 +400,11 @@ def unpivot_charges(spark, data_dir):
     scanned = snapshots.scan_quote_csv(spark, folder)
     carrier = F.regexp_extract(F.col("file"), r"/([^/]+)/[^/]+$", 1)
     return snapshots.unpivot_charges(scanned.select(carrier.alias("carrier"), F.col("key").alias("lane_key"), "column", "value"))
+
+
+def comparison_csv_roundtrip(spark, data_dir):
+    """Write the comparison as a semicolon CSV with decimal commas and read it back."""
+    compared = _run(spark, data_dir).comparison
+    folder = workspace.run_folder(spark, "comparison_csv")
+    files.write_semicolon_csv(compared, folder)
+    return files.read_semicolon_csv(spark, folder, compared.schema)
