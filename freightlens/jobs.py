@@ -408,3 +408,14 @@ def comparison_csv_roundtrip(spark, data_dir):
     folder = workspace.run_folder(spark, "comparison_csv")
     files.write_semicolon_csv(compared, folder)
     return files.read_semicolon_csv(spark, folder, compared.schema)
+
+
+def append_attempts(spark, data_dir):
+    """Append every capture to a new attempt log twice and return the log (each attempt once)."""
+    captures = Tables(spark, data_dir).quote_captures
+    log_path = workspace.run_folder(spark, "attempt_log")
+    state.append_attempts(spark, captures, log_path)
+    state.append_attempts(spark, captures, log_path)
+    return spark.read.parquet(log_path).select(
+        "capture_id", "date", "attempted_at", "carrier", "origin", "destination", "status", "message"
+    )

@@ -54,8 +54,13 @@ def failure_stage(message: Column) -> Column:
     return stage
 
 
+def is_failure_line(message: Column) -> Column:
+    """True for stage-failure lines (``Falha na etapa``, any case)."""
+    return _icontains(message, FAILURE_MARKER)
+
+
 def failure_lines(logs: DataFrame) -> DataFrame:
-    return logs.filter(_icontains(F.col("message"), FAILURE_MARKER)).withColumn("stage", failure_stage(F.col("message")))
+    return logs.filter(is_failure_line(F.col("message"))).withColumn("stage", failure_stage(F.col("message")))
 
 
 def failures_by_stage(logs: DataFrame, as_of) -> DataFrame:

@@ -19,6 +19,7 @@ lane with a large share of the captures collapses to one row per map task.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -340,14 +341,25 @@ def attempt_rows(quote_captures: DataFrame) -> DataFrame:
     )
 
 
-def append_attempts(quote_captures: DataFrame, log_path: str, existing: DataFrame | None = None) -> DataFrame:
+def _existing_log(spark, log_path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(log_path).select("capture_id")
+    except AnalysisException:
+        return None
+
+
+def append_attempts(spark, quote_captures: DataFrame, log_path: str) -> int:
     """Append attempts not yet logged to the date-partitioned attempt log at ``log_path``.
 
     ``capture_id`` identifies an attempt: captures already in the log are skipped, so
-    appending the same captures twice adds nothing. Returns the appended rows.
+    appending the same captures twice adds nothing and earlier contents stay. The new rows
+    are staged to a checkpoint before the append, so the anti-join against the log is not
+    re-run while the log is being written. Returns the number of rows appended.
     """
     new = attempt_rows(quote_captures).dropDuplicates(["capture_id"])
+    existing = _existing_log(spark, log_path)
     if existing is not None:
-        new = new.join(existing.select("capture_id"), "capture_id", "left_anti")
-    new.write.mode("append").partitionBy("date").parquet(log_path)
-    return new
+        new = new.join(existing, "capture_id", "left_anti")
+    staged = new.checkpoint(eager=True)
+    staged.write.mode("append").partitionBy("date").parquet(log_path)
+    return staged.count()
