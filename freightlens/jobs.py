@@ -419,3 +419,11 @@ def append_attempts(spark, data_dir):
     return spark.read.parquet(log_path).select(
         "capture_id", "date", "attempted_at", "carrier", "origin", "destination", "status", "message"
     )
+
+
+def daily_price_run(spark, data_dir):
+    """Run the daily pricing and reporting jobs into a new run folder; return the published lists."""
+    from freightlens.plans.daily import daily_price_run as run_daily
+
+    out = run_daily(spark, Tables(spark, data_dir), workspace.run_folder(spark, "daily_price_run"))
+    return spark.read.parquet(out.price_lists)
