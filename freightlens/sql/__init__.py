@@ -1,7 +1,7 @@
 """DuckDB SQL stating what some jobs return, used to test the Spark jobs.
 
-Each ``.sql`` file in this folder is named after the job it checks and reads the landed
-tables as views of the same names.
+Each ``<job>.sql`` file sits beside the operator module that computes the job and reads
+the landed tables as views of the same names.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from importlib import resources
 
 def oracle_queries() -> dict[str, str]:
     out = {}
-    for f in resources.files(__package__).iterdir():
-        if f.name.endswith(".sql"):
-            out[f.name[:-4]] = f.read_text(encoding="utf-8")
+    root = resources.files("freightlens")
+    for folder in ("operators", "plans"):
+        for f in root.joinpath(folder).iterdir():
+            if f.name.endswith(".sql"):
+                out[f.name[:-4]] = f.read_text(encoding="utf-8")
     return out
