@@ -48,7 +48,7 @@ def granite_markups(route_sheet: DataFrame) -> DataFrame:
 def special_destinations(route_sheet: DataFrame) -> DataFrame:
     """Trimmed destinations flagged special on any catalog row."""
     return (
-        route_rows(route_sheet)
+        clean_route_flags(route_sheet, keep=("destination",))
         .filter(F.col("is_special"))
         .select(utrim(F.col("destination")).alias("dest_key"))
         .filter(F.col("dest_key").isNotNull())

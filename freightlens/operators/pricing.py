@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from freightlens.carriers import CARRIER_SETTINGS, CARRIERS, ITEMIZED
 from freightlens.functions.amounts import MONEY, currency_strict, render_dthc
 from freightlens.functions.terms import clean_free_time, format_transit_time
-from freightlens.functions.text import blank_to_null, utrim
+from freightlens.functions.text import utrim
 from freightlens.operators.rules import BASE_CATEGORIES, IMPORT_CATEGORIES, categorize
 
 # Import charges of these carriers whose name contains this text count only in USD.
@@ -42,11 +42,11 @@ def lane_totals(quotes: DataFrame, rules: DataFrame) -> DataFrame:
         usd_only = usd_only | ((F.col("carrier") == carrier) & F.coalesce(F.col("charge_name").contains(text), F.lit(False)))
     is_import = is_import & (~usd_only | usd)
     has_amount = F.col("amount").isNotNull()
-    counted = (is_base | is_import) & has_amount
     return tagged.groupBy("carrier", "lane_key").agg(
         F.sum(F.when(is_base & has_amount, F.col("amount"))).alias("base"),
         F.sum(F.when(is_import & has_amount, F.col("amount"))).alias("import"),
-        F.bool_or(counted & ~usd).alias("has_unconverted"),
+        F.bool_or(is_base & has_amount & ~usd).alias("base_unconverted"),
+        F.bool_or(is_import & has_amount & ~usd).alias("import_unconverted"),
     )
 
 
@@ -67,7 +67,9 @@ def quote_totals(lanes: DataFrame, quotes: DataFrame, rules: DataFrame) -> DataF
             base.alias("base"),
             imp.alias("import"),
             F.when(F.col("include_import"), base + imp).otherwise(base).cast(MONEY).alias("total"),
-            F.coalesce(F.col("has_unconverted"), F.lit(False)).alias("has_unconverted"),
+            F.coalesce(
+                F.col("base_unconverted") | (F.col("include_import") & F.col("import_unconverted")), F.lit(False)
+            ).alias("has_unconverted"),
         )
     )
 
@@ -83,7 +85,7 @@ def itemized_prices(totals: DataFrame, lane_state: DataFrame, expiry: DataFrame)
         F.lit("itemized").alias("source"),
         F.col("lane_key").alias("ref"),
         F.when(~F.coalesce(F.col("expired"), F.lit(False)), F.col("total")).cast(MONEY).alias("price"),
-        blank_to_null(F.col("success_transit_time")).alias("transit_time"),
+        F.col("success_transit_time").alias("transit_time"),
         F.lit(None).cast("string").alias("free_time"),
         F.struct(F.lit(0).alias("s"), F.col("sheet_row").alias("r")).alias("order_key"),
     )
@@ -108,7 +110,8 @@ def all_carrier_prices(itemized: DataFrame, flat: DataFrame) -> DataFrame:
 
 
 def _first_by_order(value: Column) -> Column:
-    return F.min_by(value, F.when(value.isNotNull(), F.col("order_key")))
+    """The first non-blank value in sheet order (the value itself is returned as written)."""
+    return F.min_by(value, F.when(utrim(value) != "", F.col("order_key")))
 
 
 def carrier_route_prices(prices: DataFrame) -> DataFrame:
@@ -127,7 +130,7 @@ def route_prices_wide(prices: DataFrame) -> DataFrame:
         mine = F.col("carrier") == c
         aggs.append(F.max(F.when(mine, F.col("price"))).alias(c))
         t = F.when(mine, F.col("transit_time"))
-        aggs.append(F.min_by(t, F.when(t.isNotNull(), F.col("order_key"))).alias(f"_{c}_transit"))
+        aggs.append(F.min_by(t, F.when(utrim(t) != "", F.col("order_key"))).alias(f"_{c}_transit"))
         f = F.when(mine, clean_free_time(F.col("free_time")))
         aggs.append(F.min_by(f, F.when(f.isNotNull(), F.col("order_key"))).alias(f"_{c}_free"))
     return prices.filter(F.col("route_id").isNotNull()).groupBy("route_id").agg(*aggs)
