@@ -427,3 +427,15 @@ def daily_price_run(spark, data_dir):
 
     out = run_daily(spark, Tables(spark, data_dir), workspace.run_folder(spark, "daily_price_run"))
     return spark.read.parquet(out.price_lists)
+
+
+def backfill_comparisons(spark, data_dir):
+    """Comparisons for every morning from the first to the last capture day, one partition per day."""
+    from freightlens.plans import backfill
+
+    t = Tables(spark, data_dir)
+    first, last = t.quote_captures.agg(F.min("captured_at"), F.max("captured_at")).first()
+    out = backfill.backfill_comparisons(t, first.date(), last.date() + timedelta(days=1))
+    folder = workspace.run_folder(spark, "backfill_comparisons")
+    backfill.write_backfill(out, folder)
+    return spark.read.parquet(folder).select("day", "route_id", "origin", "destination", "best_price", "best_carrier")

@@ -115,10 +115,16 @@ def checked_broadcast(rates: DataFrame, limit: int = MAX_BROADCAST_RATES) -> Dat
     return F.broadcast(rates)
 
 
-def attach_rate(df: DataFrame, rates: DataFrame, currency: str) -> DataFrame:
-    """Left-join the rate of each row's currency (trimmed, upper-cased) as ``_fx_cur`` / ``_fx_rate``."""
-    r = rates.select(F.col("currency").alias("_fx_cur"), F.col("rate").alias("_fx_rate"))
-    return df.join(checked_broadcast(r), F.upper(utrim(F.col(currency))) == F.col("_fx_cur"), "left")
+def attach_rate(df: DataFrame, rates: DataFrame, currency: str, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Left-join the rate of each row's currency (trimmed, upper-cased) as ``_fx_cur`` / ``_fx_rate``.
+
+    ``keys`` are further columns both sides share (e.g. ``day`` for rates that change daily).
+    """
+    r = rates.select(*[F.col(k).alias(f"_fx_{k}") for k in keys], F.col("currency").alias("_fx_cur"), F.col("rate").alias("_fx_rate"))
+    cond = F.upper(utrim(F.col(currency))) == F.col("_fx_cur")
+    for k in keys:
+        cond = cond & (F.col(k) == F.col(f"_fx_{k}"))
+    return df.join(checked_broadcast(r), cond, "left").drop(*[f"_fx_{k}" for k in keys])
 
 
 def base_conversion(amount: Column, currency: Column, rate: Column) -> tuple[Column, Column]:

@@ -31,10 +31,13 @@ def _counted(category: Column) -> tuple[Column, Column]:
     return is_base, is_import
 
 
-def lane_totals(quotes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per itemized lane: base (ocean + freight), import and whether a counted amount is not in USD."""
+def lane_totals(quotes: DataFrame, rules: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per itemized lane: base (ocean + freight), import and whether a counted amount is not in USD.
+
+    ``by`` adds grouping columns (e.g. ``day`` when totalling the state of several days).
+    """
     q = quotes.filter(F.col("carrier").isin(*ITEMIZED))
-    tagged = categorize(q, rules, ["carrier", "lane_key", "charge_group", "charge_name", "size"])
+    tagged = categorize(q, rules, [*by, "carrier", "lane_key", "charge_group", "charge_name", "size"])
     is_base, is_import = _counted(F.col("category"))
     usd = F.coalesce(F.upper(utrim(F.col("currency"))) == "USD", F.lit(False))
     usd_only = F.lit(False)
@@ -42,7 +45,7 @@ def lane_totals(quotes: DataFrame, rules: DataFrame) -> DataFrame:
         usd_only = usd_only | ((F.col("carrier") == carrier) & F.coalesce(F.col("charge_name").contains(text), F.lit(False)))
     is_import = is_import & (~usd_only | usd)
     has_amount = F.col("amount").isNotNull()
-    return tagged.groupBy("carrier", "lane_key").agg(
+    return tagged.groupBy(*by, "carrier", "lane_key").agg(
         F.sum(F.when(is_base & has_amount, F.col("amount"))).alias("base"),
         F.sum(F.when(is_import & has_amount, F.col("amount"))).alias("import"),
         F.bool_or(is_base & has_amount & ~usd).alias("base_unconverted"),

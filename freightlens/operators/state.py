@@ -193,15 +193,18 @@ def parsed_charges(df: DataFrame) -> DataFrame:
     )
 
 
-def usd_charges(df: DataFrame, rates: DataFrame | None) -> DataFrame:
-    """Convert ``orig_amount`` to USD by each carrier's FX mode into ``currency`` / ``amount``."""
+def usd_charges(df: DataFrame, rates: DataFrame | None, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Convert ``orig_amount`` to USD by each carrier's FX mode into ``currency`` / ``amount``.
+
+    ``keys`` are columns shared with ``rates`` besides the currency (e.g. ``day``).
+    """
     base = carriers_with("fx", "base")
     direct = carriers_with("fx", "direct")
     if rates is None:
         return df.withColumn("currency", F.col("orig_currency")).withColumn("amount", F.col("orig_amount")).withColumn(
             "converted", F.lit(False)
         )
-    joined = fx.attach_rate(df, rates, "orig_currency")
+    joined = fx.attach_rate(df, rates, "orig_currency", keys)
     rate = F.col("_fx_rate")
     ok_b, usd_b = fx.base_conversion(F.col("orig_amount"), F.col("orig_currency"), rate)
     ok_d, usd_d = fx.direct_conversion(F.col("orig_amount"), F.col("orig_currency"), rate, F.col("charge_name"))
