@@ -66,6 +66,12 @@ class PricingRun:
         lanes, charges = self.state
         return state.current_quotes(lanes, charges, self.rates)
 
+    @cached_property
+    def original_quotes(self) -> DataFrame:
+        """Current quotes with amounts as captured (no FX join), for lookups of original values."""
+        lanes, charges = self.state
+        return state.current_quotes(lanes, charges, None)
+
     @cached_property
     def lanes(self) -> DataFrame:
         return catalog.lanes_with_flags(self.captures, self.t.lane_sheet, self.t.route_sheet)
@@ -97,7 +103,7 @@ class PricingRun:
 
     @cached_property
     def dthc(self) -> DataFrame:
-        return pricing.dthc_by_route(self.lanes, self.quotes, self.t.charge_rules, self.flat_rates)
+        return pricing.dthc_by_route(self.lanes, self.original_quotes, self.t.charge_rules, self.flat_rates)
 
     @cached_property
     def price_lists(self) -> DataFrame:
