@@ -16,7 +16,7 @@ that can matter are sorted:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +34,16 @@ SHALLOW = 16
 POSITION_BITS = 30
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per document: ``doc_id, n_bytes, n_removed, n_spans, kept`` (the bytes left).
 
     Matches never cross documents but may lie within one and may overlap; they are judged on
     the input. A null text counts as empty. Rows that repeat a ``doc_id`` count as documents of
-    their own, so a row that occurs twice loses everything that is long enough. Other columns
-    are ignored.
+    their own, so a row that occurs twice loses everything that is long enough. Columns named in
+    ``carry`` come back in a struct ``rest``; others are ignored.
     """
-    texts = documents.select("doc_id", "text").withColumn("key", F.xxhash64("doc_id", "text"))
+    rest = [F.struct(*carry).alias("rest")] if carry else []
+    texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("key"), *rest)
     anchors = texts.select("key", "text").mapInArrow(_anchors, "key long, at int, gram long, around long")
     alike = Window.partitionBy("gram", "around")
     gram = Window.partitionBy("gram")

@@ -7,14 +7,17 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def cut_spans(texts: DataFrame, spans: DataFrame, least: int = 1) -> DataFrame:
     """Remove ``spans(key, low, high)`` from the UTF-8 bytes of ``texts(key, doc_id, text)``.
 
     Spans that touch or overlap are cut as one; runs shorter than ``least`` bytes stay. Gives
-    ``doc_id, n_bytes, n_removed, n_spans, kept``, a row for every text, nulls counting as empty.
+    ``doc_id, n_bytes, n_removed, n_spans, kept``, a row for every text, nulls counting as empty,
+    and passes on a column ``rest`` if there is one.
     """
+    rest = [field for field in texts.schema if field.name == "rest"]
     listed = spans.groupBy("key").agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -36,12 +39,13 @@ def cut_spans(texts: DataFrame, spans: DataFrame, least: int = 1) -> DataFrame:
                 runs.append(len(merged))
             numbers = (pa.array(x, pa.int64()) for x in (sizes, removed, runs))
             yield pa.record_batch(
-                [batch.column(0), *numbers, pa.array(kept, pa.binary())],
-                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                [batch.column(0), *numbers, pa.array(kept, pa.binary()), *batch.columns[3:]],
+                ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", *batch.schema.names[3:]],
             )
 
+    schema = T.StructType.fromDDL("doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     return (
         texts.join(listed, "key", "left")
-        .select(F.col("doc_id").cast("long"), "text", "spans")
-        .mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+        .select(F.col("doc_id").cast("long"), "text", "spans", *(field.name for field in rest))
+        .mapInArrow(cut, T.StructType(schema.fields + rest))
     )

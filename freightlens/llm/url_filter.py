@@ -91,7 +91,7 @@ def host_ranks(links: DataFrame, seeds: DataFrame, steps: int = 10, damping: flo
 
 
 def judge_urls(
-    pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]], tolerance: float = 1.0
+    pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, str]], tolerance: float = 2.0
 ) -> DataFrame:
     """``page_id, host, path, rule, verdict, trust, distrust`` for every page.
 
