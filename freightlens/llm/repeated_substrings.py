@@ -56,9 +56,10 @@ def remove_repeats(documents: DataFrame, carry: Sequence[str] = ()) -> DataFrame
         .select("key", "at", "gram", (F.col("copies") > 1).alias("whole"), F.expr("fewest = 1 and copy = 1").alias("open"))
     )
     asked = marks.where("open").groupBy("key").agg(F.collect_list(F.struct("at", "gram")).alias("anchors"))
+    # Both joins read the same columns of the texts, so Spark shuffles the texts once for the two.
     surroundings = (
-        texts.select("key", "text")
-        .join(asked, "key")
+        texts.join(asked, "key")
+        .select("key", "text", "anchors", *(name for name in texts.columns if name not in ("key", "text")))
         .mapInArrow(_surroundings, "gram long, key long, at int, before binary, after binary")
         .repartition("gram")
         .sortWithinPartitions("gram")
@@ -117,7 +118,7 @@ def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     types = [pa.int64(), pa.int64(), pa.int32(), pa.binary(), pa.binary()]
     for batch in batches:
         rows = []
-        for key, text, anchors in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+        for key, text, anchors in zip(*(column.to_pylist() for column in batch.columns[:3]), strict=True):
             data = text.encode()
             for anchor in anchors:
                 at = anchor["at"]
