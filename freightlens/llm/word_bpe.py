@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words a Python worker remembers before it starts anew; a limit on memory, not on texts.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 TEXTS_AT_ONCE = 256
 
 
@@ -51,7 +51,7 @@ class WordEncoder:
     def forget(self) -> None:
         self.known: dict[bytes, tuple[int, ...]] = {}
         self.words: dict[str, tuple[int, ...]] = {}
-        self.checked: dict[tuple[int, int], bool] = {}
+        self.checked: dict[int, bool] = {}
 
     def _learn_merges(self, vocabulary: dict[str, int], merges: list) -> None:
         pairs = [merge if isinstance(merge, list) else merge.split(" ") for merge in merges]
@@ -110,9 +110,10 @@ class WordEncoder:
                         before = last[start][0]
                         if before < 0:
                             break
-                        fits = checked.get((before, token))
+                        pair = before << 32 | token
+                        fits = checked.get(pair)
                         if fits is None:
-                            fits = checked[before, token] = self.stable(before, token)
+                            fits = checked[pair] = self.stable(before, token)
                         if fits:
                             break
                     start -= 1
