@@ -31,11 +31,9 @@ def collapse_spaces(c: Column) -> Column:
 
 
 def clean_message(c: Column) -> Column:
-    """Remove URLs and ``url=`` tokens, collapse whitespace and strip spaces, '|' and '-' at the ends."""
-    out = F.regexp_replace(c, r"(?iU)\burl\s*=\s*\S+", "")
-    out = F.regexp_replace(out, r"(?iU)https?://\S+", "")
-    out = collapse_spaces(out)
-    return F.regexp_replace(out, r"^[ |\-]+|[ |\-]+$", "")
+    """One line of plain words: links and ``url=`` values are cut up to the next whitespace."""
+    words = collapse_spaces(F.regexp_replace(c, r"(?iU)(?:https?://|\burl=)\S*", ""))
+    return F.btrim(words, F.lit(" |-"))
 
 
 def contains_word(c: Column, word: str) -> Column:

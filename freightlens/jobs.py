@@ -8,7 +8,7 @@ default parameters: pricing jobs run as of the morning run after the latest capt
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +26,11 @@ def _run(spark: SparkSession, data_dir: str) -> PricingRun:
 
 def logs_as_of(console_logs: DataFrame):
     """Latest console line time (UTC), the default end of the log reports' windows."""
-    latest = console_logs.agg(F.max("logged_at")).first()[0]
+    # As a number, so that the time zone of this process has no part in it.
+    latest = console_logs.agg(F.unix_micros(F.max("logged_at").cast("timestamp"))).first()[0]
     if latest is None:
         raise ValueError("no console lines")
-    return latest
+    return datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=latest)
 
 
 # ---- cleaning -------------------------------------------------------------------------

@@ -1,8 +1,8 @@
 """FX rates from landed payloads, and the two USD conversion modes.
 
 Payloads are JSON objects with either a ``rates`` or a ``usd`` object mapping currency
-codes to units per USD. The rates table is one payload's entries, so it is small and
-is broadcast into the conversions; its size is checked before that.
+codes to units per USD. The rates table is one payload's entries; Spark sees its size when
+it runs a conversion and then joins it the cheapest way.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from freightlens.functions.clock import SAO_PAULO, instant_literal, utc_date
 from freightlens.functions.text import utrim
 
 MIN_VALID_RATES = 10
-MAX_BROADCAST_RATES = 100_000
 COP_USD_FALLBACK = 0.00025  # USD per COP when no COP rate is published
 UNCONVERTED_DIRECT_NAMES = ("Terminal Handling Service - Destination",)
 
@@ -107,14 +106,6 @@ def fx_as_of_for_wall_time(as_of_wall: datetime | date | str):
     return utc_instant(as_of_wall, SAO_PAULO)
 
 
-def checked_broadcast(rates: DataFrame, limit: int = MAX_BROADCAST_RATES) -> DataFrame:
-    """Broadcast the rates after checking they are one payload's worth of rows."""
-    n = rates.count()
-    if n > limit:
-        return rates
-    return F.broadcast(rates)
-
-
 def attach_rate(df: DataFrame, rates: DataFrame, currency: str, keys: tuple[str, ...] = ()) -> DataFrame:
     """Left-join the rate of each row's currency (trimmed, upper-cased) as ``_fx_cur`` / ``_fx_rate``.
 
@@ -124,7 +115,7 @@ def attach_rate(df: DataFrame, rates: DataFrame, currency: str, keys: tuple[str,
     cond = F.upper(utrim(F.col(currency))) == F.col("_fx_cur")
     for k in keys:
         cond = cond & (F.col(k) == F.col(f"_fx_{k}"))
-    return df.join(checked_broadcast(r), cond, "left").drop(*[f"_fx_{k}" for k in keys])
+    return df.join(r, cond, "left").drop(*[f"_fx_{k}" for k in keys])
 
 
 def base_conversion(amount: Column, currency: Column, rate: Column) -> tuple[Column, Column]:

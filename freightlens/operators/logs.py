@@ -213,7 +213,7 @@ def log_transitions(logs: DataFrame) -> DataFrame:
     Info lines are noise and dropped; consecutive repeats of the same (stage, status)
     collapse into one. Each run is bounded, so the last window is partitioned by run.
     """
-    classified = classify_log_lines(logs)
+    classified = classify_log_lines(logs.dropDuplicates(["source", "seq"]))
     chunk = F.floor(F.col("seq") / SEQ_CHUNK)
     is_start = _icontains(F.col("message"), START_MARKER).cast("int")
     with_run = running_sum(classified, "source", F.col("seq"), is_start, chunk, "run_no")

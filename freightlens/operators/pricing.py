@@ -37,7 +37,7 @@ def lane_totals(quotes: DataFrame, rules: DataFrame, by: tuple[str, ...] = ()) -
     ``by`` adds grouping columns (e.g. ``day`` when totalling the state of several days).
     """
     q = quotes.filter(F.col("carrier").isin(*ITEMIZED))
-    tagged = categorize(q, rules, [*by, "carrier", "lane_key", "charge_group", "charge_name", "size"])
+    tagged = categorize(q, rules)
     is_base, is_import = _counted(F.col("category"))
     usd = F.coalesce(F.upper(utrim(F.col("currency"))) == "USD", F.lit(False))
     usd_only = F.lit(False)
@@ -196,7 +196,7 @@ def dthc_by_route(lanes: DataFrame, quotes: DataFrame, rules: DataFrame, rates:
         "carrier", "lane_key", "charge_group", "charge_name", "size", "line_no",
         F.col("orig_currency").alias("currency"), "orig_amount",
     )
-    tagged = categorize(q, rules, ["carrier", "lane_key", "charge_group", "charge_name", "size"]).filter("is_dthc")
+    tagged = categorize(q, rules).filter("is_dthc")
     rendered = tagged.select(
         "carrier", "lane_key", "line_no", render_dthc(F.col("orig_amount"), currency_strict(F.col("currency"))).alias("dthc")
     ).filter(F.col("dthc").isNotNull())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.carriers import setting
@@ -10,29 +10,24 @@ from freightlens.functions.clock import ntz_micros
 from freightlens.operators.cleaning import clean_lanes
 from freightlens.operators.state import lane_history
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
+ROWS_PER_BUCKET = 100_000
+DAY_MICROS = 86_400_000_000
 
 
-def global_rank(df: DataFrame, order: list[Column], out: str = "rank") -> DataFrame:
+def number_rows(rows: DataFrame, bucket: Column, order: list[Column], out: str = "rank") -> DataFrame:
     """Number rows 1..n in ``order`` without moving them into one partition.
 
-    The frame is range-partitioned and sorted; each row's position is its index within
-    its partition plus the row count of the partitions before it (one small aggregate).
-    ``order`` must be a total order so the plan is deterministic when it is re-run.
+    ``bucket`` must rise with ``order``. Rows are numbered within their bucket and continue after
+    the rows of all buckets before it, so the numbers depend on values alone. Only the bucket
+    counts, a small table, pass through one task.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
-        "_idx", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
-    counts = sorted((r["_part"], r["n"]) for r in ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, total = {}, 0
-    for part, n in counts:
-        offsets[part] = total
-        total += n
-    offset = F.lit(0).cast("long")
-    for part, off in offsets.items():
-        offset = F.when(F.col("_part") == part, F.lit(off)).otherwise(offset)
-    return ordered.withColumn(out, (offset + F.col("_idx") + 1).cast("bigint")).drop("_mid", "_part", "_idx")
+    rows = rows.withColumn("_bucket", bucket)
+    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("_bucket").agg(F.count("*").alias("_n"))
+    starts = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inside = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    numbered = rows.withColumn("_inside", inside).join(starts, "_bucket")
+    return numbered.withColumn(out, (F.col("_start") + F.col("_inside")).cast("bigint")).drop("_bucket", "_inside", "_start")
 
 
 def refresh_queue(lane_sheet: DataFrame, quote_captures: DataFrame, carrier: str, k: int | None = None) -> DataFrame:
@@ -59,9 +54,9 @@ def refresh_queue(lane_sheet: DataFrame, quote_captures: DataFrame, carrier: str
     )
     keyed = joined.withColumn("tier", tier.cast("int")).withColumn("_ts", ts_key)
     order = [F.col("tier").asc(), F.col("_ts").asc(), F.col("row_no").asc()]
-    if k is not None:
-        top = keyed.orderBy(*order).limit(int(k))
-        ranked = global_rank(top, order)
-    else:
-        ranked = global_rank(keyed, order)
+    rows = keyed if k is None else keyed.orderBy(*order).limit(int(k))
+    # By day where time decides; lanes never tried all share one time, so by sheet row.
+    never = F.when(F.col("tier") == 0, F.floor(F.col("row_no") / ROWS_PER_BUCKET)).otherwise(0)
+    bucket = F.struct("tier", F.floor(F.col("_ts") / DAY_MICROS).alias("day"), never.alias("rows"))
+    ranked = number_rows(rows, bucket, order)
     return ranked.select("rank", "row_no", "lane_key", "tier")

@@ -2,80 +2,53 @@
 
 A rule matches a charge when its carrier equals the charge's carrier and each of its
 non-NULL ``charge_group``, ``charge_name``, ``size`` and ``currency`` equals the charge's
-value exactly. The most specific matching rule wins; ``dthc`` wins ties.
+value exactly. The most specific matching rule wins;
+``dthc`` wins ties, and wins over any other rule if one of those that match sets a group.
 
-The rules are a small configuration table. Up to ``MAX_INLINE_RULES`` they are compiled
-into one ``CASE`` expression, which keeps tagging inside the scan stage (no join, no
-shuffle). Larger rule tables use a broadcast-free join and an aggregation per charge.
+However many rules there are, tagging takes one lookup per combination of fields that rules
+set, at most sixteen. Rule tables of usual size are broadcast by Spark, so charges stay where
+they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RULE_FIELDS = ("charge_group", "charge_name", "size", "currency")
 CATEGORIES = ("ocean", "freight", "export", "import", "dthc")
-MAX_INLINE_RULES = 500
 
 # Which categories count in a quote total: base always, import only on import routes.
 BASE_CATEGORIES = ("ocean", "freight")
 IMPORT_CATEGORIES = ("import",)
 
 
-def _specificity(rule: dict) -> int:
-    return sum(rule[f] is not None for f in RULE_FIELDS)
-
-
-def _rule_condition(rule: dict) -> Column:
-    cond = F.col("carrier") == F.lit(rule["carrier"])
-    for f in RULE_FIELDS:
-        if rule[f] is not None:
-            cond = cond & (F.col(f) == F.lit(rule[f]))
-    return cond
-
-
-def rules_case(rules: list[dict]) -> Column:
-    """``CASE`` expression giving the category of the row's charge, NULL when no rule matches."""
-    ordered = sorted(
-        {tuple(r[k] for k in ("carrier",) + RULE_FIELDS + ("category",)) for r in rules},
-        key=lambda t: (-sum(v is not None for v in t[1:5]), t[5] != "dthc", t),
-    )
-    expr = None
-    for t in ordered:
-        rule = dict(zip(("carrier",) + RULE_FIELDS + ("category",), t))
-        cond = F.coalesce(_rule_condition(rule), F.lit(False))
-        expr = F.when(cond, F.lit(rule["category"])) if expr is None else expr.when(cond, F.lit(rule["category"]))
-    if expr is None:
-        return F.lit(None).cast("string")
-    return expr.otherwise(F.lit(None).cast("string"))
-
-
-def categorize(charges: DataFrame, rules: DataFrame, key: list[str]) -> DataFrame:
-    """Add ``category`` and ``is_dthc`` to charge rows (columns carrier and the rule fields).
-
-    ``key`` identifies a charge row; it is only used when the rule table is too large
-    to compile into an expression.
-    """
-    rule_rows = rules.select("carrier", *RULE_FIELDS, "category").distinct()
-    if rule_rows.count() <= MAX_INLINE_RULES:
-        compiled = rules_case([r.asDict() for r in rule_rows.collect()])
-        out = charges.withColumn("category", compiled)
-    else:
-        r = rule_rows.select(
-            F.col("carrier").alias("_r_carrier"),
-            *[F.col(f).alias(f"_r_{f}") for f in RULE_FIELDS],
-            F.col("category").alias("_r_category"),
-        )
-        cond = F.col("carrier") == F.col("_r_carrier")
-        for f in RULE_FIELDS:
-            cond = cond & (F.col(f"_r_{f}").isNull() | (F.col(f) == F.col(f"_r_{f}")))
-        spec = sum(F.col(f"_r_{f}").isNotNull().cast("int") for f in RULE_FIELDS)
-        matched = charges.join(r, cond, "left").withColumn(
-            "_rank", F.when(F.col("_r_category").isNotNull(), F.struct(spec.alias("s"), (F.col("_r_category") == "dthc").alias("d")))
-        )
-        best = matched.groupBy(*key).agg(F.max_by("_r_category", "_rank").alias("category"))
-        out = charges.join(best, key, "left")
+def categorize(charges: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add ``category`` and ``is_dthc`` to charge rows (columns carrier and the rule fields)."""
+    set_fields = F.array_compact(F.array(*(F.when(F.col(f).isNotNull(), F.lit(f)) for f in RULE_FIELDS)))
+    shaped = rules.withColumn("_fields", set_fields)
+    shapes = sorted((tuple(row[0]) for row in shaped.select("_fields").distinct().collect()), key=lambda x: (-len(x), x))
+    tagged, found = charges, []
+    for i, fields in enumerate(shapes):
+        keys = ("carrier", *fields)
+        same = F.col("_fields") == (F.array(*map(F.lit, fields)) if fields else F.array().cast("array<string>"))
+        # Of rules with equal conditions, dthc wins, then the first by name.
+        best = F.when(F.max(F.col("category") == "dthc"), F.lit("dthc")).otherwise(F.min("category"))
+        lookup = shaped.where(same).groupBy(*(F.col(k).alias(f"_{i}_{k}") for k in keys)).agg(best.alias(f"_{i}"))
+        condition = reduce(and_, (F.col(k) == F.col(f"_{i}_{k}") for k in keys))
+        tagged = tagged.join(lookup, condition, "left").drop(*(f"_{i}_{k}" for k in keys))
+        found.append((fields, F.col(f"_{i}")))
+    any_dthc = reduce(or_, (F.coalesce(c == "dthc", F.lit(False)) for _, c in found), F.lit(False))
+    any_group = reduce(or_, (c.isNotNull() for fields, c in found if "charge_group" in fields), F.lit(False))
+    chosen = []
+    for size in sorted({len(fields) for fields, _ in found}, reverse=True):
+        level = [c for fields, c in found if len(fields) == size]
+        chosen += [*(F.when(c == "dthc", c) for c in level), *level]
+    category = F.when(any_dthc & any_group, F.lit("dthc")).otherwise(F.coalesce(*chosen, F.lit(None).cast("string")))
+    out = tagged.withColumn("category", category).drop(*(f"_{i}" for i in range(len(shapes))))
     return out.withColumn("is_dthc", F.coalesce(F.col("category") == "dthc", F.lit(False)))
 
 
@@ -83,5 +56,5 @@ def categorize_charges(charge_lines: DataFrame, quote_captures: DataFrame, rules
     """Category of every distinct charge line, the carrier taken from its capture."""
     lines = charge_lines.select("capture_id", "line_no", *RULE_FIELDS).dropDuplicates(["capture_id", "line_no"])
     caps = quote_captures.select("capture_id", "carrier")
-    tagged = categorize(lines.join(caps, "capture_id"), rules, ["capture_id", "line_no"])
+    tagged = categorize(lines.join(caps, "capture_id"), rules)
     return tagged.select("capture_id", "line_no", "category", "is_dthc")

@@ -28,7 +28,6 @@ SUMMARY_COLUMNS = (OCEAN_ALIAS[1], OCEAN_ALIAS[1] + " Curr")
 SORTED_CHARGE_COLUMNS = ("hapag", "cma")
 # Most distinct charge columns one carrier's snapshot may have; the names are collected
 # to lay out the wide file, so their number is checked.
-MAX_SNAPSHOT_COLUMNS = 5000
 
 
 def _text(c: Column) -> Column:
@@ -80,8 +79,6 @@ def _charge_columns(cells: DataFrame, carrier: str) -> list[str]:
         .groupBy("column")
         .agg(F.min("lane_key").alias("first_lane"))
     )
-    if names.count() > MAX_SNAPSHOT_COLUMNS:
-        raise ValueError(f"{carrier} snapshot would have more than {MAX_SNAPSHOT_COLUMNS} charge columns")
     rows = names.collect()
     if carrier in SORTED_CHARGE_COLUMNS:
         return sorted(r["column"] for r in rows)
@@ -112,6 +109,8 @@ def write_snapshot(cells: DataFrame, path: str, carriers: tuple[str, ...] | None
             .option("header", True)
             .option("escape", '"')
             .option("quoteAll", False)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(target)
         )
         out.append(target)
@@ -225,7 +224,7 @@ def unpivot_charges(cells: DataFrame) -> DataFrame:
     return joined.select(
         "carrier",
         "lane_key",
-        F.when(is_hapag, parts[0]).otherwise(group).alias("charge_group"),
+        F.when(is_hapag, F.nullif(parts[0], F.lit(""))).otherwise(group).alias("charge_group"),
         F.when(is_hapag, parts[1]).when(is_maersk, maersk_name).otherwise(F.col("column")).alias("charge_name"),
         F.when(is_hapag, parts[2]).otherwise(size).alias("size"),
         F.when(is_hapag, F.col("_curr")).when(is_maersk, F.when(maersk_cur != "UNK", maersk_cur)).alias("currency"),

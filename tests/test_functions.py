@@ -95,8 +95,9 @@ def test_clean_message(spark):
         "- line one\n\nline two -",
         "|||",
         "URL = x see HTTP://X.TEST/y",
+        "curl=1 url= end",
     ]
-    assert _eval(spark, vals, X.clean_message) == ["timeout at | retry", "line one line two", "", "see"]
+    assert _eval(spark, vals, X.clean_message) == ["timeout at | retry", "line one line two", "", "URL = x see", "curl=1 end"]
 
 
 def test_utrim_unicode(spark):
