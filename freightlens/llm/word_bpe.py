@@ -205,6 +205,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                     [part.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array(map(encoder.decode, ids), pa.string())],
                     ["doc_id", "ids", "decoded"],
                 )
+        encoder.forget()  # Spark keeps this process for other work, which needs the memory
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(encode, "doc_id long, ids array<int>, decoded string")

@@ -58,7 +58,7 @@ def empty(spark):
 
 def test_near_duplicates_equal_brute_force(spark, documents, texts):
     def shingles(text):
-        words = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "").split()
+        words = re.findall(r"[^ \t-\r]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
         return {tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set()
 
     sets = {i: shingles(text) for i, text in texts.items()}
