@@ -2,7 +2,7 @@
 SELECT capture_id,
        regexp_replace(
            regexp_replace(
-               regexp_replace(regexp_replace(message, '(?i)\burl\s*=\s*\S+', '', 'g'), '(?i)https?://\S+', '', 'g'),
+               regexp_replace(message, '(?i)(https?://|\burl=)\S*', '', 'g'),
                '\s+', ' ', 'g'),
            '^[ |\-]+|[ |\-]+$', '', 'g') AS message
 FROM quote_captures
