@@ -26,8 +26,10 @@ def drop_poor_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares 80% of its 5-word shingles."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One document of each group that shares 80% of its 5-word shingles; of a repeated row, one."""
+    kept = near_duplicates(docs).where("kept").select("doc_id")
+    # Two copies of a row would have each other's passages cut in the next stage.
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
