@@ -4,10 +4,14 @@ Each reads the landed tables of ``data_dir`` and returns the job's result DataFr
 default parameters: pricing jobs run as of the morning run after the latest capture
 (04:00 São Paulo time), log reports as of the latest console line. Library functions in
 ``operators`` and ``plans`` take every parameter explicitly.
+
+Jobs whose tables others build on (quote state, comparison, price lists, rejected rows) also
+write them, each run to a new folder under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,9 +20,11 @@ from pyspark.sql import functions as F
 from freightlens.functions import amounts as A
 from freightlens.operators import catalog, charges, cleaning, extract, fx, logs, offers, pricing, quarantine, queue, rules, state
 from freightlens.sources import files, pages, snapshots, workspace
-from freightlens.plans.comparison import PricingRun, default_as_of
+from freightlens.plans.comparison import PricingRun, default_as_of, publish_price_lists
 from freightlens.sources.tables import Tables
 
+LOG = logging.getLogger(__name__)
+
 
 def _run(spark: SparkSession, data_dir: str) -> PricingRun:
     return PricingRun(Tables(spark, data_dir))
@@ -45,11 +51,17 @@ def clean_route_flags(spark, data_dir):
 
 
 def clean_lanes(spark, data_dir):
-    return cleaning.clean_lanes(Tables(spark, data_dir).lane_sheet)
+    """Trimmed lanes; those with a blank endpoint are also written apart, as ``rejected``."""
+    sheet = Tables(spark, data_dir).lane_sheet
+    workspace.store(spark, "clean_lanes", rejected=cleaning.rejected_lanes(sheet))
+    return cleaning.clean_lanes(sheet)
 
 
 def conform_rate_sheets(spark, data_dir):
-    return cleaning.conform_rate_sheets(Tables(spark, data_dir).rate_sheet)
+    """Typed flat rates; rows without a route id or a readable price are written as ``rejected``."""
+    sheet = Tables(spark, data_dir).rate_sheet
+    workspace.store(spark, "conform_rate_sheets", rejected=cleaning.rejected_rate_rows(sheet))
+    return cleaning.conform_rate_sheets(sheet)
 
 
 def clean_amounts(spark, data_dir):
@@ -85,8 +97,10 @@ def clean_messages(spark, data_dir):
 
 
 def quarantine_bad_rows(spark, data_dir):
+    """Write the rows that pricing can't use, with their reasons, and return them."""
     t = Tables(spark, data_dir)
-    return quarantine.quarantine_bad_rows(t.route_sheet, t.lane_sheet, t.rate_sheet, t.quote_captures, t.charge_lines)
+    bad = quarantine.quarantine_bad_rows(t.route_sheet, t.lane_sheet, t.rate_sheet, t.quote_captures, t.charge_lines)
+    return workspace.store(spark, "quarantine", rows=bad)["rows"]
 
 
 # ---- catalog and lanes ----------------------------------------------------------------
@@ -122,11 +136,15 @@ def _lines_of(t: Tables, carrier: str) -> DataFrame:
 
 
 def convert_usd_base(spark, data_dir):
+    """Hapag charges in USD; the number of converted ones goes to the log."""
     run = _run(spark, data_dir)
     lines = A.with_amount(_lines_of(run.t, "hapag"), "_amt", F.col("amount"), "hapag").select(
         "capture_id", "line_no", "currency", F.col("_amt").alias("amount")
     )
-    return fx.convert_base(lines, run.rates).select("capture_id", "line_no", "currency", "amount", "converted")
+    converted = fx.convert_base(lines, run.rates).select("capture_id", "line_no", "currency", "amount", "converted")
+    stored = workspace.store(spark, "convert_usd_base", charges=converted)["charges"]
+    LOG.info("converted %d charges to USD", fx.converted_count(stored))
+    return stored
 
 
 def convert_usd_direct(spark, data_dir):
@@ -138,19 +156,25 @@ def convert_usd_direct(spark, data_dir):
 
 
 def ingest_quotes(spark, data_dir):
+    """Write the state of all lanes and their charges, and return the current quotes in USD."""
     run = _run(spark, data_dir)
-    return run.quotes.select(*state.QUOTE_COLUMNS)
+    lanes, charge_state = run.state
+    stored = workspace.store(spark, "quote_state", lanes=lanes, charges=charge_state)
+    return state.current_quotes(stored["lanes"], stored["charges"], run.rates).select(*state.QUOTE_COLUMNS)
 
 
 def _upsert(spark, data_dir, mode):
+    """Store the state before the last 14 days, apply those days' captures to it and store the result."""
     run = _run(spark, data_dir)
     cutoff = run.as_of - timedelta(days=14)
     caps = run.captures
     before = caps.filter(F.col("landed_at") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
     batch = caps.filter(F.col("landed_at") >= F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
     lanes, charge_state = state.build_state(before, run.t.charge_lines)
-    lanes, charge_state = state.upsert_state(lanes, charge_state, batch, run.t.charge_lines)
-    return state.current_quotes(lanes, charge_state, run.rates, state.all_modes(mode)).select(*state.QUOTE_COLUMNS)
+    old = workspace.store(spark, "quote_state", lanes=lanes, charges=charge_state)
+    lanes, charge_state = state.upsert_state(old["lanes"], old["charges"], batch, run.t.charge_lines)
+    new = workspace.store(spark, "quote_state", lanes=lanes, charges=charge_state)
+    return state.current_quotes(new["lanes"], new["charges"], run.rates, state.all_modes(mode)).select(*state.QUOTE_COLUMNS)
 
 
 def upsert_quotes_merge(spark, data_dir):
@@ -235,7 +259,8 @@ def winner_terms(spark, data_dir):
 
 
 def compare_carriers(spark, data_dir):
-    return _run(spark, data_dir).comparison
+    """Write the comparison table and return it."""
+    return workspace.store(spark, "compare_carriers", comparison=_run(spark, data_dir).comparison)["comparison"]
 
 
 def dthc_by_route(spark, data_dir):
@@ -248,7 +273,10 @@ def winner_dthc(spark, data_dir):
 
 
 def client_price_lists(spark, data_dir):
-    return _run(spark, data_dir).price_lists
+    """Publish one output per client list; return all lists with their route ids, for checking."""
+    lists = workspace.store(spark, "client_price_lists", lists=_run(spark, data_dir).price_lists)["lists"]
+    publish_price_lists(lists, workspace.run_folder(spark, "published_lists"))
+    return lists
 
 
 def _one_list(spark, data_dir, name):
@@ -370,8 +398,11 @@ def classify_captures(spark, data_dir):
 
 
 def ingest_page_charges(spark, data_dir):
+    """Charge lines of saved pages; pages without any are written with their reason."""
     t = Tables(spark, data_dir)
-    return extract.ingest_page_charges(t.capture_pages, t.quote_captures)[0]
+    lines, without = extract.ingest_page_charges(t.capture_pages, t.quote_captures)
+    workspace.store(spark, "ingest_page_charges", without_charges=without)
+    return lines
 
 
 def clean_text(spark, data_dir):

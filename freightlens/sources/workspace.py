@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,3 +28,16 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; runs never share or overwrite each other's folders."""
     return f"{shared_root(spark)}/freightlens/{job}/{uuid.uuid4().hex}"
+
+
+def store(spark: SparkSession, job: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write each table to a folder of its name in a new run folder of ``job``; return them read back.
+
+    What follows starts at the stored rows, so they are computed once and survive lost executors.
+    """
+    folder = run_folder(spark, job)
+    stored = {}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+        stored[name] = spark.read.parquet(f"{folder}/{name}")
+    return stored
