@@ -264,10 +264,10 @@ def all_modes(mode: str) -> dict[str, str]:
 def write_state(lanes: DataFrame, charges: DataFrame, path: str) -> None:
     """Write the lane state and charge state tables under ``path`` (``lanes``/``charges``).
 
-    Re-running on the same input rewrites the same rows, so the job is idempotent.
+    ``path`` is new for each run; the same input gives the same rows.
     """
-    lanes.write.mode("overwrite").parquet(f"{path}/lanes")
-    charges.write.mode("overwrite").parquet(f"{path}/charges")
+    lanes.write.parquet(f"{path}/lanes")
+    charges.write.parquet(f"{path}/charges")
 
 
 def read_state(spark, path: str) -> tuple[DataFrame, DataFrame]:

@@ -185,4 +185,4 @@ def backfill_comparisons(tables: Tables, start: date, end: date) -> DataFrame:
 
 def write_backfill(comparisons: DataFrame, path: str) -> None:
     """One partition per day."""
-    comparisons.write.mode("overwrite").partitionBy("day").parquet(path)
+    comparisons.write.partitionBy("day").parquet(path)

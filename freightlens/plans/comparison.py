@@ -116,8 +116,8 @@ class PricingRun:
 
 
 def write_comparison(comparison: DataFrame, path: str) -> None:
-    """Write the comparison table (Parquet, overwritten per run)."""
-    comparison.write.mode("overwrite").parquet(path)
+    """Write the comparison table as Parquet to a new folder."""
+    comparison.write.parquet(path)
 
 
 def publish_price_lists(price_lists: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -135,7 +135,7 @@ def publish_price_lists(price_lists: DataFrame, path: str, fmt: str = "parquet")
         F.col("transit_time").alias("Transit Time"),
         F.col("free_time").alias("Free Time"),
     )
-    writer = client.write.mode("overwrite").partitionBy("list_name")
+    writer = client.write.partitionBy("list_name")
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:

@@ -41,7 +41,7 @@ def daily_price_run(spark: SparkSession, tables: Tables, folder: str, as_of=None
     stored = spark.read.parquet(out.comparison)
     lists = pricing_lists_from(run, stored)
     publish_price_lists(lists, out.price_lists)
-    logs.run_kpis(tables.console_logs).write.mode("overwrite").parquet(out.run_kpis)
+    logs.run_kpis(tables.console_logs).write.parquet(out.run_kpis)
     return out
 
 

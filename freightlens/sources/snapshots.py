@@ -105,7 +105,7 @@ def write_snapshot(cells: DataFrame, path: str, carriers: tuple[str, ...] | None
         target = f"{path.rstrip('/')}/{carrier}"
         (
             wide_snapshot(cells, carrier)
-            .write.mode("overwrite")
+            .write
             .option("header", True)
             .option("escape", '"')
             .option("quoteAll", False)
