@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from freightlens.llm import blocks
 
-#: 1 keeps a word, 0 ignores it.
-MASKS = ("1110110", "1101011", "1011101")
+#: 1 keeps a word, 0 ignores it. However a fifth of 15 to 26 words is replaced, one of these hits.
+MASKS = ("0011111", "0101111", "1110110")
 #: Words compared to each side of a hit.
 AROUND = 40
 #: Size of the filter that spares most documents' seeds the join; it never hides a hit.
@@ -145,13 +145,20 @@ def _verified(batches: Iterable[pa.RecordBatch], least_words: int, percent: int)
 
 
 def best_overlap(equal: np.ndarray, percent: int) -> tuple[int, int, int]:
-    """Start, length and equal words of the run that most outweighs its differences.
+    """Start, length and equal words of the run with most equal words among those of ``percent``.
 
-    An equal word gains ``100 - percent`` and a different one costs ``percent``, so any run with
-    a gain has more than ``percent`` of its words equal.
+    An equal word counts ``100 - percent`` and a different one ``-percent``, so a run has at least
+    ``percent`` of its words equal exactly if the running sum at its end is no lower than at its
+    start. The first start that low has the most equal words for an end; of runs with as many
+    equal words the shortest is taken.
     """
+    places = np.flatnonzero(equal)
+    if not len(places):
+        return 0, 0, 0
     sums = np.concatenate([[0], np.cumsum(np.where(equal, 100 - percent, -percent))])
-    lowest = np.minimum.accumulate(sums)
-    end = int(np.argmax(sums - lowest))
-    start = int(np.argmin(sums[: end + 1]))
-    return start, end - start, int(equal[start:end].sum())
+    before = np.concatenate([[0], np.cumsum(equal)])
+    ends = places + 1
+    skipped = before[np.searchsorted(-np.minimum.accumulate(sums), -sums[ends])]
+    counts, lengths = before[ends] - skipped, ends - places[np.minimum(skipped, len(places) - 1)]
+    best = int(np.argmax(counts * len(sums) - lengths))
+    return int(ends[best] - lengths[best]), int(lengths[best]), int(counts[best])

@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 from freightlens.llm import blocks, queries
 from freightlens.llm.chunk_dedup import chunk_ends, deduplicate_chunks, gear_hashes
 from freightlens.llm.components import connected_components
-from freightlens.llm.decontamination import find_leaks
+from freightlens.llm.decontamination import best_overlap, find_leaks
 from freightlens.llm.graded_quality import grade_texts
 from freightlens.llm.near_duplicates import near_duplicates
 from freightlens.llm.quality_rules import judge_quality, rejection_is_rare
@@ -144,6 +144,31 @@ def test_leaks_are_found_despite_replaced_words(spark):
     assert found == {(1, 7): (40, 30, 30), (2, 7): (0, 30, 28)}
 
 
+def test_leaks_of_short_items_are_found_with_a_fifth_of_the_words_replaced(spark):
+    cases = {1: (20, (3, 7, 11)), 2: (19, (4, 9, 14)), 3: (20, (5, 6, 12, 13)), 4: (15, (3, 7, 11)), 5: (15, (2, 5, 8, 11))}
+    documents, items = [], []
+    for i, (size, replaced) in cases.items():
+        words = prose(30 + i, size).split()
+        items.append((i, " ".join(words)))
+        documents.append((i, " ".join("other" if at in replaced else word for at, word in enumerate(words))))
+    found = find_leaks(
+        spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    rows = {(r.doc_id, r.item_id): (r.first_word, r.n_words, r.n_equal) for r in found.collect()}
+    assert rows == {(1, 1): (0, 20, 17), (2, 2): (0, 19, 16), (3, 3): (0, 20, 16), (4, 4): (0, 15, 12)}
+
+
+def test_best_overlap_equals_brute_force():
+    rng = np.random.default_rng(1)
+    for size in [*range(1, 25)] * 20:
+        equal = rng.random(size) < 0.7
+        runs = [(int(equal[a:b].sum()), a - b) for a in range(size) for b in range(a + 1, size + 1)]
+        most = max([run for run in runs if run[0] * 100 >= -run[1] * 80 and run[0]], default=(0, 0))
+        start, length, count = best_overlap(equal, 80)
+        assert (count, -length) == most
+        assert equal[start : start + length].sum() == count
+
+
 def test_tokens_are_counted_across_shards(spark, scratch_dir):
     lengths = [5, 0, 11, 3, 0, 7, 2]
     tokens = np.array([x for n in lengths for x in [*range(1, n + 1), 99]][:-1], "<u2")
