@@ -23,6 +23,8 @@ from tokenizers import Tokenizer
 #: Words a Python worker remembers before it starts anew; a limit on memory, not on texts.
 REMEMBERED_WORDS = 400_000
 TEXTS_AT_ONCE = 256
+#: White space beyond ASCII, which texts aren't split at before the tokenizer file's own rules apply.
+OTHER_SPACE = re.compile(r"[^\S\x00-\x7F]")
 
 
 class WordEncoder:
@@ -126,11 +128,14 @@ class WordEncoder:
             found[word] = tuple(ids[::-1])
             previous = word
 
+    def split_piece(self, piece: bytes) -> list[str]:
+        return [word for word, _ in self.split(self.normalize(piece.decode()))]
+
     def split_pieces(self, pieces: list[bytes]) -> list[list[str]]:
         """The words of each piece of text, found in one call for all of them if possible."""
         text = self.normalize(" ".join(piece.decode() for piece in pieces))
         if text.count(" ") != len(pieces) - 1:  # other white space within a piece
-            return [[word for word, _ in self.split(self.normalize(piece.decode()))] for piece in pieces]
+            return [self.split_piece(piece) for piece in pieces]
         split: list[list[str]] = [[]]
         border = text.find(" ")
         for word, (start, _) in self.split(text):
@@ -142,10 +147,15 @@ class WordEncoder:
 
     def learn(self, pieces: Iterable[bytes]) -> None:
         """Remember the tokens of pieces of text that stood between white space."""
-        plain, mixed = [], []
+        plain, mixed, split = [], [], {}
         for piece in pieces:
-            (mixed if self.special and self.special.search(piece) else plain).append(piece)
-        split = {}
+            if self.special and self.special.search(piece):
+                mixed.append(piece)
+            elif not piece.isascii() and OTHER_SPACE.search(piece.decode()):
+                # Among others its spaces would pass for borders, or it would leave none.
+                split[piece] = self.split_piece(piece)
+            else:
+                plain.append(piece)
         for i in range(0, len(plain), 512):
             split.update(zip(plain[i : i + 512], self.split_pieces(plain[i : i + 512]), strict=True))
         sections = {piece: [part for part in self.special.split(piece) if part] for piece in mixed}

@@ -112,6 +112,18 @@ def test_tokens_equal_those_of_the_library(spark, documents, texts):
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_white_space_beyond_ascii_leaves_neighbours_their_tokens(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
+    library = Tokenizer.from_file(path)
+    spaces = "\u0085\u00a0\u1680\u2003\u2028\u202f\u3000"
+    texts = [f"ship {space} port crane 10{space}km {space}<|endoftext|>{space}x{space} quay{i}" for i, space in enumerate(spaces)]
+    rows = encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), path).collect()
+    alone = [encode_texts(spark.createDataFrame([(0, text)], "doc_id long, text string"), path).first() for text in texts[:2]]
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [row.ids for row in sorted(rows)] == expected
+    assert [row.ids for row in alone] == expected[:2]
+
+
 def test_chunks_follow_content(spark):
     data = np.frombuffer(prose(9, 200).encode(), np.uint8)
     hashes, rolled = [], 0
