@@ -194,6 +194,28 @@ def test_tokens_are_counted_across_shards(spark, scratch_dir):
     assert [r.ended for r in found] == [True] * 6 + [False]
 
 
+def test_large_token_files_are_read_in_ranges(spark, scratch_dir):
+    rng = np.random.default_rng(3)
+    tokens = np.where(rng.random(5000) < 0.02, 99, 1).astype("<u2")
+    tokens[-1] = 1
+    os.makedirs(f"{scratch_dir}/a b%20c")
+    for i, part in enumerate(np.split(tokens, [4000, 4000])):
+        part.tofile(f"{scratch_dir}/a b%20c/{i}")
+    # A file beyond the size that fits a row; all but its ends is a hole.
+    os.makedirs(f"{scratch_dir}/large")
+    with open(f"{scratch_dir}/large/0", "wb") as file:
+        file.write(np.array([5, 99], "<u2").tobytes())
+        file.seek((2 << 30) + 10)
+        file.write(np.array([99, 7], "<u2").tobytes())
+    found = count_tokens(spark, scratch_dir, 99).where("stream = 'large'").orderBy("ordinal").collect()
+    assert [(r.n_tokens, r.ended) for r in found] == [(1, True), ((1 << 30) + 3, True), (1, False)]
+    os.truncate(f"{scratch_dir}/large/0", 4)
+    found = count_tokens(spark, scratch_dir, 99, range_bytes=101).where("stream != 'large'").orderBy("ordinal").collect()
+    ends = [-1, *np.flatnonzero(tokens == 99), 5000]
+    assert [r.n_tokens for r in found] == [b - a - 1 for a, b in zip(ends, ends[1:])]
+    assert [r.ordinal for r in found] == list(range(len(ends) - 1))
+
+
 def labelled(spark, mark, count=1200):
     """Made-up documents of which every fourth is bad and carries ``mark``."""
     rows = [(i, prose(1000 + i, 60) + (f" {mark} " * 20 if i % 4 == 0 else "")) for i in range(count)]
