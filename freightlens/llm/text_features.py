@@ -75,7 +75,7 @@ def telling_features(groups: list[list[np.ndarray]], most: int) -> np.ndarray:
 
 
 def presence(samples: list[np.ndarray], features: np.ndarray) -> np.ndarray:
-    return np.array([np.isin(features, x, assume_unique=True) for x in samples], np.float32).reshape(-1, len(features))
+    return np.array([np.isin(features, x, assume_unique=True) for x in samples], np.float32).reshape(len(samples), len(features))
 
 
 def score_texts(

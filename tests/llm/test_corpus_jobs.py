@@ -245,6 +245,16 @@ def test_classifiers_on_unseen_documents(spark, documents):
     assert grade_texts(documents, grades.limit(0)).where("kept").count() == documents.count()
 
 
+def test_classifiers_without_any_telling_word(spark, documents):
+    """Too few labels to tell groups apart, and labels without documents."""
+    labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(1, 9)], "doc_id long, toxic int, grade int")
+    for table in (documents, documents.limit(0)):
+        scored = score_toxicity(table, labels).collect()
+        graded = grade_texts(table, labels.select("doc_id", "grade")).collect()
+        assert len(scored) == len(graded) == table.count()
+        assert all(0 <= r.score <= 1 for r in scored) and all(0 <= r.tail_probability <= 1 for r in graded)
+
+
 def test_urls_are_judged_by_rule_then_by_links(spark):
     urls = {
         1: "https://Good.com/a?x=1", 2: "http://www.bad.net/es/1#top", 3: "http://friend.org", 4: "ftp://shady.org/en/",
