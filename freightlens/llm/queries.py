@@ -4,27 +4,37 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.llm import (
     chunk_dedup,
+    conversation_trie,
     decontamination,
     graded_quality,
     near_duplicates,
     quality_rules,
     repeated_substrings,
+    suffix_tree_model,
+    token_alignment,
     toxicity,
     word_bpe,
 )
 from freightlens.llm.tables import read
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
-def tokenizer_file() -> str:
-    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A file, by default the word tokenizer, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def _remainder(number: str, of: int) -> Column:
+    """A pseudo-random share of rows, fixed by the decimal text of a number."""
+    return F.crc32(F.col(number).cast("string").cast("binary")) % of
 
 
 def grade_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +83,26 @@ def remove_repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a quarter of all documents is held out to measure it on."""
-    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    held_out = _remainder("doc_id", 4) == 2
     scored = toxicity.score_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def build_conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix trie of the conversations, each opening with up to three turns of the first of its twenty."""
+    donor = F.col("conv_id") - F.col("conv_id") % 20
+    return conversation_trie.build_trie(read(spark, data_dir, "conversations"), donor, _remainder("conv_id", 4).cast("int"))
+
+
+def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of all documents is held out to measure the model on."""
+    held_out = _remainder("doc_id", 7) == 2
+    scored = suffix_tree_model.score_texts(read(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    return token_alignment.align_tokenizers(
+        read(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)
+    )
