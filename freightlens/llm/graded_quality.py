@@ -54,10 +54,10 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, top: int, decay: float = 1e-4)
         by_threshold = np.zeros(top + 2)
         np.add.at(by_threshold, grade, lower)
         np.add.at(by_threshold, grade + 1, -upper)
-        by_threshold = by_threshold[1:-1] / len(x)
+        by_threshold = by_threshold[1:-1] / max(1, len(x))
         tail = by_threshold[::-1].cumsum()[::-1]
         tail[1:] *= np.exp(free[1:])
-        return np.concatenate([(upper - lower) @ x / len(x) + decay * weights, tail])
+        return np.concatenate([(upper - lower) @ x / max(1, len(x)) + decay * weights, tail])
 
     values = descend(gradient, np.zeros(width + top), 800, 0.05)
     return values[:width], _ordered(values[width:])

@@ -20,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,7 +29,7 @@ from tokenizers import Tokenizer
 from freightlens.sources.workspace import store
 
 #: Characters of text aligned at a time (or one longer text); a limit on memory, not on texts.
-SLICE_CHARACTERS = 6_000_000
+SLICE_CHARACTERS = 2_000_000
 #: Stretches encoded in one call.
 TOGETHER = 500
 
@@ -231,15 +232,16 @@ def _aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+def _slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Runs of neighbouring texts of at most ``SLICE_CHARACTERS`` (or one longer text), as start and length."""
     low, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text or "") > SLICE_CHARACTERS:
-            yield low, i
+    for i, length in enumerate(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
+        if i > low and size + length > SLICE_CHARACTERS:
+            yield low, i - low
             low, size = i, 0
-        size += len(text or "") + 1
-    if size:
-        yield low, len(texts)
+        size += length
+    if len(texts):
+        yield low, len(texts) - low
 
 
 def align_texts(documents: DataFrame, tokenizer_file: str, model_file: str) -> tuple[DataFrame, int]:
@@ -257,12 +259,12 @@ def align_texts(documents: DataFrame, tokenizer_file: str, model_file: str) -> t
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(definition, model)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for low, high in _slices(texts):
-                counts, digests, pairs, times, offsets = aligner.describe(texts[low:high])
+            for low, length in _slices(batch.column(1)):
+                part = batch.slice(low, length)
+                counts, digests, pairs, times, offsets = aligner.describe(part.column(1).to_pylist())
                 lists = (pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(x, pa.int64())) for x in (pairs, times))
                 yield pa.record_batch(
-                    [batch.column(0).slice(low, high - low), *map(pa.array, counts), pa.array(digests, pa.string()), *lists],
+                    [part.column(0), *map(pa.array, counts), pa.array(digests, pa.string()), *lists],
                     ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"],
                 )
 

@@ -37,10 +37,10 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
         p, u = (x @ weights.astype(np.float32) for x in (positive, unlabelled))
         chance_p, chance_u = (1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (p, u))
         clean_risk = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
-        clean = chance_u @ unlabelled / len(u) - prior * (chance_p @ positive) / len(p)
+        clean = chance_u @ unlabelled / max(1, len(u)) - prior * (chance_p @ positive) / max(1, len(p))
         if clean_risk < 0:
             return -clean
-        toxic = prior * ((chance_p - 1) @ positive) / len(p)
+        toxic = prior * ((chance_p - 1) @ positive) / max(1, len(p))
         return toxic + clean + decay * np.append(weights[:-1], 0)
 
     start = np.zeros(positive.shape[1])
