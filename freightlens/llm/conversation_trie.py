@@ -170,14 +170,14 @@ def _finish(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def sum_subtrees(nodes: DataFrame, rows: DataFrame, task_weight: int = TASK_WEIGHT) -> DataFrame:
     """``node, n_leaves, saved``: totals of ``leaf`` and ``saves`` over the subtree of each node.
 
-    ``nodes(node, parent, conv_id, depth, weight, leaf, saves)`` is the trie of the conversations in
-    ``rows(conv_id, depth, node, parent)``, with the number of their rows at or below each node as
-    its weight. Components of more than ``task_weight`` are split by joins.
+    ``nodes(node, parent, top, conv_id, depth, weight, leaf, saves)`` is the trie of the conversations
+    in ``rows(conv_id, depth, node, parent)``, with its top named in every row and the number of
+    their rows at or below each node as its weight. Components of more than ``task_weight`` are
+    split by joins.
     """
     names = ("node", "parent", "conv_id", "depth", "weight", "leaf", "saves", "top", "n_leaves", "saved")
     zero = F.lit(0).cast("long")
-    no_turns = F.struct(*(zero.alias(name) for name in "ab"))
-    state = nodes.withColumns({"top": no_turns, "n_leaves": zero, "saved": zero}).select(*names)
+    state = nodes.withColumns({"n_leaves": zero, "saved": zero}).select(*names)
     small, centroids = [], []
     while True:
         # Weights of components add up to those of all rows, so few can be large.
@@ -282,7 +282,9 @@ def build_trie(conversations: DataFrame, donor: Column, shared: Column, task_wei
     )
     children = nodes.where("parent is not null").groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
     nodes = nodes.join(children, "node", "left").withColumn("n_children", F.coalesce("n_children", F.lit(0)))
+    # Stored with its top: as a constant in the plan it would turn joins on it into cross joins.
     nodes = nodes.withColumns({
+        "top": F.struct(*(F.lit(0).cast("long").alias(name) for name in "ab")),
         "leaf": (F.col("n_children") == 0).cast("long"), "saves": (F.col("n_convs") - 1) * F.col("words")
     })
     nodes = settle(nodes)
