@@ -18,7 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions import amounts as A
-from freightlens.operators import catalog, charges, cleaning, extract, fx, logs, offers, pricing, quarantine, queue, rules, state
+from freightlens.operators import (
+    catalog, charges, cleaning, explain, extract, fx, ledger, logs, offers, pricing, quarantine, queue, rules, state,
+)
+from freightlens.plans import backfill
 from freightlens.sources import files, pages, snapshots, workspace
 from freightlens.plans.comparison import PricingRun, default_as_of, publish_price_lists
 from freightlens.sources.tables import Tables
@@ -30,6 +33,23 @@ def _run(spark: SparkSession, data_dir: str) -> PricingRun:
     return PricingRun(Tables(spark, data_dir))
 
 
+def _capture_period(captures: DataFrame) -> tuple[datetime, datetime]:
+    first, last = captures.agg(F.min("captured_at"), F.max("captured_at")).first()
+    if last is None:
+        raise ValueError("no captures")
+    return first, last
+
+
+def _run_at_latest_capture(spark: SparkSession, data_dir: str) -> PricingRun:
+    """A pricing run as of the latest capture, with the quote state computed once and stored."""
+    t = Tables(spark, data_dir)
+    run = PricingRun(t, as_of=_capture_period(t.quote_captures)[1])
+    lanes, charge_state = run.state
+    stored = workspace.store(spark, "quote_state", lanes=lanes, charges=charge_state)
+    run.state = stored["lanes"], stored["charges"]
+    return run
+
+
 def logs_as_of(console_logs: DataFrame):
     """Latest console line time (UTC), the default end of the log reports' windows."""
     # As a number, so that the time zone of this process has no part in it.
@@ -130,6 +150,27 @@ def load_fx_rates(spark, data_dir):
     return run.rates
 
 
+def _daily_rates(t: Tables) -> DataFrame:
+    first, last = _capture_period(t.quote_captures)
+    return backfill.daily_fx_rates(t.fx_payloads, backfill.period_days(t.spark, first.date(), last.date()))
+
+
+def daily_fx_rates(spark, data_dir):
+    """The exchange rates that the comparison of each morning of the captured period would have used."""
+    return _daily_rates(Tables(spark, data_dir))
+
+
+def charge_ledger(spark, data_dir):
+    """Every landed charge with its original amount beside its USD amount at that day's rate."""
+    t = Tables(spark, data_dir)
+    return ledger.charge_ledger(t.quote_captures, t.charge_lines, _daily_rates(t))
+
+
+def surcharge_trends(spark, data_dir):
+    """Weekly median of each carrier's charges in USD, and how it changed."""
+    return ledger.surcharge_trends(charge_ledger(spark, data_dir))
+
+
 def _lines_of(t: Tables, carrier: str) -> DataFrame:
     caps = t.quote_captures.filter(F.col("carrier") == carrier).select("capture_id", "carrier")
     return t.charge_lines.join(caps, "capture_id").dropDuplicates(["capture_id", "line_no"])
@@ -203,6 +244,12 @@ def refresh_queue(spark, data_dir, carrier: str = "hapag", k: int | None = None)
     return queue.refresh_queue(t.lane_sheet, t.quote_captures, carrier, k)
 
 
+def lane_freshness(spark, data_dir):
+    """Per carrier, the share of mapped lanes with a live quote at the time of the latest capture."""
+    t = Tables(spark, data_dir)
+    return queue.lane_freshness(t.quote_captures, t.lane_sheet, _capture_period(t.quote_captures)[1])
+
+
 # ---- charges --------------------------------------------------------------------------
 
 def categorize_charges(spark, data_dir):
@@ -279,6 +326,27 @@ def client_price_lists(spark, data_dir):
     return lists
 
 
+def price_breakdown(spark, data_dir):
+    """The charges that make up each route's best price at the time of the latest capture."""
+    run = _run_at_latest_capture(spark, data_dir)
+    stored = workspace.store(spark, "price_breakdown", prices=run.prices)
+    run.prices = stored["prices"]
+    compared = workspace.store(spark, "price_breakdown", comparison=run.comparison)["comparison"]
+    lanes = explain.winning_lanes(compared, run.prices)
+    won = run.lane_state.join(lanes, ["carrier", "lane_key"], "left_semi")
+    quotes = state.current_quotes(won, run.state[1], run.rates)
+    return explain.price_breakdown(compared, lanes, quotes, run.t.charge_rules)
+
+
+def retained_charge_impact(spark, data_dir):
+    """Routes whose price rests on charges that the carrier's latest quote no longer lists."""
+    run = _run_at_latest_capture(spark, data_dir)
+    totals = explain.latest_lane_totals(run.quotes, run.t.charge_rules)
+    totals = workspace.store(spark, "retained_charge_impact", totals=totals)["totals"]
+    run.totals = pricing.route_totals(run.lanes, totals)
+    return explain.retained_charge_impact(run.comparison, run.lanes, totals, run.expiry)
+
+
 def _one_list(spark, data_dir, name):
     return _run(spark, data_dir).price_lists.filter(F.col("list_name") == name).drop("list_name")
 
@@ -462,12 +530,28 @@ def daily_price_run(spark, data_dir):
 
 
 def backfill_comparisons(spark, data_dir):
-    """Comparisons for every morning from the first to the last capture day, one partition per day."""
-    from freightlens.plans import backfill
-
+    """Comparisons for every morning from the first capture day to that after the last, one partition per day."""
     t = Tables(spark, data_dir)
-    first, last = t.quote_captures.agg(F.min("captured_at"), F.max("captured_at")).first()
+    first, last = _capture_period(t.quote_captures)
     out = backfill.backfill_comparisons(t, first.date(), last.date() + timedelta(days=1))
     folder = workspace.run_folder(spark, "backfill_comparisons")
     backfill.write_backfill(out, folder)
     return spark.read.parquet(folder).select("day", "route_id", "origin", "destination", "best_price", "best_carrier")
+
+
+def _compared_days(spark, data_dir) -> DataFrame:
+    """Stored comparisons of every morning from the first to the last capture day."""
+    t = Tables(spark, data_dir)
+    first, last = _capture_period(t.quote_captures)
+    days = backfill.backfill_comparisons(t, first.date(), last.date())
+    return workspace.store(spark, "compared_days", days=days)["days"]
+
+
+def price_changes(spark, data_dir):
+    """Routes whose best price or carrier changed from one morning to the next."""
+    return backfill.price_changes(_compared_days(spark, data_dir))
+
+
+def carrier_win_share(spark, data_dir):
+    """Share of catalog routes that each carrier wins per day."""
+    return backfill.carrier_win_share(_compared_days(spark, data_dir))

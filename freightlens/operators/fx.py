@@ -119,9 +119,9 @@ def attach_rate(df: DataFrame, rates: DataFrame, currency: str, keys: tuple[str,
 
 
 def base_conversion(amount: Column, currency: Column, rate: Column) -> tuple[Column, Column]:
-    """(converted?, USD amount) for the divide-and-round mode."""
+    """(converted?, USD amount) for the divide-and-round mode; a missing amount stays missing, in USD."""
     cur = F.upper(utrim(currency))
-    ok = F.coalesce((cur != "USD") & (cur != "") & rate.isNotNull() & amount.isNotNull(), F.lit(False))
+    ok = F.coalesce((cur != "USD") & (cur != "") & rate.isNotNull(), F.lit(False))
     usd = (F.rint(amount.cast("double") / rate * 100) / 100).cast(A.MONEY)
     return ok, usd
 
@@ -131,7 +131,7 @@ def direct_conversion(amount: Column, currency: Column, rate: Column, name: Colu
     cur = F.upper(utrim(currency))
     factor = F.when(rate.isNotNull(), F.lit(1.0) / rate).when(cur == "COP", F.lit(COP_USD_FALLBACK))
     exempt = F.coalesce(name.isin(*UNCONVERTED_DIRECT_NAMES), F.lit(False))
-    ok = F.coalesce((cur != "USD") & factor.isNotNull() & ~exempt & amount.isNotNull(), F.lit(False))
+    ok = F.coalesce((cur != "USD") & factor.isNotNull() & ~exempt, F.lit(False))
     return ok, amount.cast("double") * factor
 
 

@@ -31,19 +31,27 @@ def _counted(category: Column) -> tuple[Column, Column]:
     return is_base, is_import
 
 
-def lane_totals(quotes: DataFrame, rules: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per itemized lane: base (ocean + freight), import and whether a counted amount is not in USD.
+def _in_usd() -> Column:
+    return F.coalesce(F.upper(utrim(F.col("currency"))) == "USD", F.lit(False))
 
-    ``by`` adds grouping columns (e.g. ``day`` when totalling the state of several days).
-    """
-    q = quotes.filter(F.col("carrier").isin(*ITEMIZED))
-    tagged = categorize(q, rules)
+
+def counted_charges(quotes: DataFrame, rules: DataFrame) -> tuple[DataFrame, Column, Column]:
+    """Itemized charges with their category, and which of them count: always, and on import routes."""
+    tagged = categorize(quotes.filter(F.col("carrier").isin(*ITEMIZED)), rules)
     is_base, is_import = _counted(F.col("category"))
-    usd = F.coalesce(F.upper(utrim(F.col("currency"))) == "USD", F.lit(False))
     usd_only = F.lit(False)
     for carrier, text in USD_ONLY_IMPORT_TEXT.items():
         usd_only = usd_only | ((F.col("carrier") == carrier) & F.coalesce(F.col("charge_name").contains(text), F.lit(False)))
-    is_import = is_import & (~usd_only | usd)
+    return tagged, is_base, is_import & (~usd_only | _in_usd())
+
+
+def lane_totals(quotes: DataFrame, rules: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per itemized lane: base (ocean + freight), import and whether a counted amount is not in USD.
+
+    ``by`` adds grouping columns (e.g. ``day`` when totalling the state of several days).
+    """
+    tagged, is_base, is_import = counted_charges(quotes, rules)
+    usd = _in_usd()
     has_amount = F.col("amount").isNotNull()
     return tagged.groupBy(*by, "carrier", "lane_key").agg(
         F.sum(F.when(is_base & has_amount, F.col("amount"))).alias("base"),
@@ -59,7 +67,11 @@ def quote_totals(lanes: DataFrame, quotes: DataFrame, rules: DataFrame) -> DataF
     ``lanes`` are mapped lanes with flags (carrier, lane_key, route_id, include_import, ...).
     A lane without counted charges totals 0.
     """
-    totals = lane_totals(quotes, rules)
+    return route_totals(lanes, lane_totals(quotes, rules))
+
+
+def route_totals(lanes: DataFrame, totals: DataFrame) -> DataFrame:
+    """Lane totals for each route that a lane is mapped to, import charges counted where the route has them."""
     base = F.coalesce(F.col("base"), F.lit(0)).cast(MONEY)
     imp = F.coalesce(F.col("import"), F.lit(0)).cast(MONEY)
     return (
@@ -139,6 +151,15 @@ def route_prices_wide(prices: DataFrame) -> DataFrame:
     return prices.filter(F.col("route_id").isNotNull()).groupBy("route_id").agg(*aggs)
 
 
+def cheapest(prices: dict[str, Column]) -> Column:
+    """``price`` and ``carrier`` of the lowest price above 0, ties by carrier rank; NULL without one."""
+    offers = [
+        F.struct(price.cast(MONEY).alias("price"), F.lit(CARRIER_SETTINGS[c]["rank"]).alias("rank"), F.lit(c).alias("carrier"))
+        for c, price in prices.items()
+    ]
+    return F.array_min(F.filter(F.array(*offers), lambda offer: offer["price"] > 0))
+
+
 def _winner(df: DataFrame) -> DataFrame:
     """Pick the lowest price above 0 (ties by carrier rank) with its transit and free time."""
     offers = [

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.carriers import setting
-from freightlens.functions.clock import ntz_micros
+from freightlens.functions.clock import ntz_micros, wall_literal
+from freightlens.operators import catalog, state
 from freightlens.operators.cleaning import clean_lanes
 from freightlens.operators.state import lane_history
 
@@ -30,6 +31,28 @@ def number_rows(rows: DataFrame, bucket: Column, order: list[Column], out: str =
     return numbered.withColumn(out, (F.col("_start") + F.col("_inside")).cast("bigint")).drop("_bucket", "_inside", "_start")
 
 
+def lane_freshness(quote_captures: DataFrame, lane_sheet: DataFrame, as_of) -> DataFrame:
+    """Per carrier: mapped lanes, and how many have a success at most 48 hours before ``as_of``.
+
+    A lane counts once, however many routes it serves; later failures don't age its quote.
+    """
+    captures = quote_captures.filter(state.has_lane(F.col("lane_key")) & (F.col("captured_at") <= wall_literal(as_of)))
+    mapped = catalog.mapped_lanes(captures, lane_sheet).filter(F.col("route_id").isNotNull())
+    quoted = F.max(F.when(state.is_success(F.col("status")), F.col("captured_at"))).alias("quoted_at")
+    lanes = captures.groupBy("carrier", "lane_key").agg(quoted)
+    lanes = state.expire_quotes(lanes.join(mapped.select("carrier", "lane_key"), ["carrier", "lane_key"], "left_semi"), as_of)
+    return (
+        lanes.groupBy("carrier")
+        .agg(
+            F.count(F.lit(1)).alias("lanes"),
+            F.count_if(F.col("quoted_at").isNotNull() & ~F.col("expired")).alias("fresh"),
+            F.count_if("expired").alias("stale"),
+            F.count_if(F.col("quoted_at").isNull()).alias("never_quoted"),
+        )
+        .withColumn("fresh_share", F.col("fresh") / F.col("lanes"))
+    )
+
+
 def refresh_queue(lane_sheet: DataFrame, quote_captures: DataFrame, carrier: str, k: int | None = None) -> DataFrame:
     """Rank a carrier's lanes: never tried, then successful, then failing.
 

@@ -26,7 +26,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightlens.carriers import CARRIER_SETTINGS, CARRIERS, ITEMIZED, carriers_with
+from freightlens.carriers import CARRIERS, ITEMIZED, carriers_with
 from freightlens.functions.amounts import MONEY
 from freightlens.functions.clock import to_datetime, utc_date
 from freightlens.operators import catalog, cleaning, fx, pricing, state
@@ -58,35 +58,34 @@ def period_days(spark: SparkSession, start: date, end: date) -> DataFrame:
 
 
 def daily_fx_rates(fx_payloads: DataFrame, days: DataFrame) -> DataFrame:
-    """(day, currency, rate) of the payload each morning would have used.
+    """``day, currency, rate, provider``: the rates that each morning's comparison would have used.
 
-    The FX table holds a few payloads per provider and day, so the as-of step (latest
-    fetch date at or before each morning) is one ordered pass over payloads and mornings.
+    A morning sees the payloads fetched before it. Of these the latest UTC fetch date counts, and of
+    that date's payloads the one that ``load_fx_rates`` would choose. A day for which no provider
+    qualifies has no rows. Payloads are reduced to one row per morning before the ordered step.
     """
-    payloads = fx_payloads.select("payload_id", "provider", "provider_rank", "fetched_at").withColumn(
-        "fetch_date", utc_date(F.col("fetched_at"))
-    )
-    events = payloads.select(F.col("fetched_at").alias("t"), F.lit(0).alias("k"), "fetch_date", F.lit(None).cast("date").alias("day")).unionByName(
-        days.select(_as_of_utc(F.col("day")).alias("t"), F.lit(1).alias("k"), F.lit(None).cast("date").alias("fetch_date"), "day")
-    )
-    seen = Window.orderBy("t", "k").rowsBetween(Window.unboundedPreceding, 0)
-    latest = (
-        events.withColumn("latest_date", F.last("fetch_date", ignorenulls=True).over(seen))
-        .filter((F.col("k") == 1) & F.col("latest_date").isNotNull())
-        .select("day", "latest_date", F.col("t").alias("as_of_utc"))
-    )
+    fetch_date = utc_date(F.col("fetched_at"))
+    payloads = fx_payloads.select("payload_id", "provider", "provider_rank", "fetched_at", fetch_date.alias("fetch_date"))
+    seen_from = F.when(F.col("fetched_at") < _as_of_utc(fetch_date), fetch_date).otherwise(F.date_add(fetch_date, 1))
+    news = payloads.groupBy(seen_from.alias("day")).agg(F.max("fetch_date").alias("fetch_date"), F.lit(False).alias("wanted"))
+    mornings = news.unionByName(days.select("day", F.lit(None).cast("date").alias("fetch_date"), F.lit(True).alias("wanted")))
+    mornings = mornings.groupBy("day").agg(F.max("fetch_date").alias("fetch_date"), F.max("wanted").alias("wanted"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    latest = mornings.select("day", "wanted", F.max("fetch_date").over(so_far).alias("fetch_date")).filter("wanted")
     counts = fx.fx_entries(fx_payloads).groupBy("payload_id").agg(F.count_distinct("currency").alias("n"))
     usable = payloads.join(counts.filter(F.col("n") >= fx.MIN_VALID_RATES), "payload_id")
+    order = F.struct("provider_rank", (-F.unix_micros("fetched_at")).alias("t"), "payload_id")
     chosen = (
-        latest.join(usable, latest["latest_date"] == usable["fetch_date"])
-        .filter(F.col("fetched_at") <= F.col("as_of_utc"))
+        latest.join(usable, "fetch_date")
+        .filter(F.col("fetched_at") < _as_of_utc(F.col("day")))
         .groupBy("day")
-        .agg(F.min_by("payload_id", F.struct("provider_rank", (-F.unix_micros("fetched_at")).alias("t"), "payload_id")).alias("payload_id"))
+        .agg(F.min_by(F.struct("payload_id", "provider"), order).alias("x"))
+        .select("day", "x.*")
     )
-    entries = fx.fx_entries(fx_payloads).join(chosen, "payload_id")
-    rates = entries.filter(F.col("currency") != "USD").groupBy("day", "currency").agg(F.min("rate").alias("rate"))
-    usd = chosen.select("day", F.lit("USD").alias("currency"), F.lit(1.0).alias("rate"))
-    return rates.unionByName(usd)
+    entries = fx.fx_entries(fx_payloads).drop("provider").join(chosen, "payload_id")
+    rates = entries.filter(F.col("currency") != "USD").groupBy("day", "currency", "provider").agg(F.min("rate").alias("rate"))
+    usd = chosen.select("day", F.lit("USD").alias("currency"), F.lit(1.0).alias("rate"), "provider")
+    return rates.select("day", "currency", "rate", "provider").unionByName(usd)
 
 
 def fresh_lane_days(captures: DataFrame, days: DataFrame) -> DataFrame:
@@ -172,17 +171,42 @@ def backfill_comparisons(tables: Tables, start: date, end: date) -> DataFrame:
     routes = catalog.route_catalog(tables.route_sheet).select("route_id", "origin", "destination")
     per_day = routes.join(flat, "route_id", "left").select("*", F.explode(F.sequence(F.lit(to_datetime(start).date()), F.lit(to_datetime(end).date()))).alias("day"))
     grid = per_day.join(fx_days, "day", "left_semi").join(itemized, ["day", "route_id"], "left")
-    offers = [
-        F.struct(F.col(c).cast(MONEY).alias("price"), F.lit(CARRIER_SETTINGS[c]["rank"]).alias("rank"), F.lit(c).alias("carrier"))
-        for c in CARRIERS
-    ]
-    best = F.array_min(F.filter(F.array(*offers), lambda o: o["price"] > 0))
+    best = pricing.cheapest({c: F.col(c) for c in CARRIERS})
     return grid.select(
         "day", "route_id", "origin", "destination",
         best["price"].cast(MONEY).alias("best_price"), best["carrier"].alias("best_carrier"),
     )
 
 
+def price_changes(comparisons: DataFrame) -> DataFrame:
+    """Routes whose best price or carrier differs from the day before that has rows.
+
+    Every day with rows has one for each route, so a route's previous row is the day to compare with.
+    Going back through the changes of a route gives its price and carrier on any earlier day.
+    """
+    route = Window.partitionBy("route_id", "origin", "destination").orderBy("day")
+    before = comparisons.select(
+        "*",
+        F.lag("best_price").over(route).alias("previous_price"),
+        F.lag("best_carrier").over(route).alias("previous_carrier"),
+        F.lag("day").over(route).alias("_day_before"),
+    )
+    same = F.col("best_price").eqNullSafe(F.col("previous_price")) & F.col("best_carrier").eqNullSafe(F.col("previous_carrier"))
+    return before.filter(F.col("_day_before").isNotNull() & ~same).select(
+        "day", "route_id", "origin", "destination", "previous_price", "best_price",
+        (F.col("best_price") - F.col("previous_price")).cast(MONEY).alias("change"), "previous_carrier", "best_carrier",
+    )
+
+
+def carrier_win_share(comparisons: DataFrame) -> DataFrame:
+    """Per day and carrier, also one that wins nothing: routes compared, routes won and their share."""
+    won = [F.count_if(F.col("best_carrier") == c).alias(c) for c in CARRIERS]
+    daily = comparisons.groupBy("day").agg(F.count(F.lit(1)).alias("routes"), *won)
+    return daily.unpivot(["day", "routes"], list(CARRIERS), "carrier", "wins").select(
+        "day", "carrier", "routes", "wins", (F.col("wins") / F.col("routes")).alias("share")
+    )
+
+
 def write_backfill(comparisons: DataFrame, path: str) -> None:
     """One partition per day."""
     comparisons.write.partitionBy("day").parquet(path)

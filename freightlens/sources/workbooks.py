@@ -12,7 +12,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from decimal import Decimal
 from xml.etree import ElementTree
 
@@ -120,6 +120,56 @@ def workbook_cells(file: str, data: bytes) -> list[tuple[str, int, str, str | No
     return out
 
 
+class MissingColumn(ValueError):
+    """A workbook lacks a column that the job needs."""
+
+
+def choose_columns(headers: dict[int, str], spellings: dict[str, tuple[str, ...]], normalize: Callable[[str], str]) -> dict[str, int]:
+    """Column number of each name, by its first spelling found; of headings that match alike, the first counts."""
+    found: dict[str, int] = {}
+    for column in sorted(headers):
+        found.setdefault(normalize(headers[column]), column)
+    chosen = {name: [found[x] for x in map(normalize, (name, *others)) if x in found] for name, others in spellings.items()}
+    return {name: columns[0] for name, columns in chosen.items() if columns}
+
+
+def scan_workbook_tables(
+    spark: SparkSession, path: str, spellings: dict[str, tuple[str, ...]], required: tuple[str, ...],
+    normalize: Callable[[str], str],
+) -> DataFrame:
+    """Rows of all workbooks under ``path`` as one table of text columns, whatever each file's layout.
+
+    ``spellings`` maps column names to the headings accepted for them, compared after ``normalize``.
+    Each task resolves the headings of its own workbooks, so a file costs no plan of its own. Columns
+    that a workbook lacks are NULL; without a ``required`` one the job fails and names workbook and
+    column. Adds the file's ``folder`` and name, and the ``sheet_row``. Empty rows are left out.
+    """
+    names = list(spellings)
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for file, content in zip(batch["path"], batch["content"]):
+                try:
+                    rows = workbook_rows(bytes(content))
+                except UnreadableWorkbook as exc:
+                    raise UnreadableWorkbook(f"{file} is not a readable workbook: {exc}") from exc
+                heading = next((cells for number, cells in rows if number == 1), {})
+                chosen = choose_columns({c: text for c, text in heading.items() if text}, spellings, normalize)
+                if missing := [name for name in required if name not in chosen]:
+                    wanted = ", ".join("/".join((name, *spellings[name])) for name in missing)
+                    raise MissingColumn(f"workbook {file} has no column {wanted}")
+                folder, name = posixpath.split(file)
+                out = [
+                    (posixpath.basename(folder), name, number, *(cells.get(chosen.get(column)) or None for column in names))
+                    for number, cells in rows
+                    if number > 1 and any(cells.values())
+                ]
+                yield pd.DataFrame(out, columns=["folder", "file", "sheet_row", *names], dtype=object)
+
+    schema = "folder string, file string, sheet_row bigint, " + ", ".join(f"{name} string" for name in names)
+    return _workbook_files(spark, path, "*.xlsx").mapInPandas(read, schema)
+
+
 def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = []
@@ -131,20 +181,18 @@ def _read_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["file", "row", "header", "value"])
 
 
+def _workbook_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
+    return files.load(path).select("path", "content")
+
+
 def scan_rate_workbooks(spark: SparkSession, path: str, pattern: str = "*.xlsx") -> DataFrame:
     """Cells of the first worksheet of every workbook under ``path``, with file and row number.
 
     The header is row 1; numeric cells are rendered as their shortest decimal text and
     blank cells are NULL; other worksheets are ignored.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", "content")
-    )
-    cells = files.mapInPandas(_read_batches, CELL_SCHEMA)
+    cells = _workbook_files(spark, path, pattern).mapInPandas(_read_batches, CELL_SCHEMA)
     return cells.withColumn("file", F.regexp_extract(F.col("file"), r"([^/]+)$", 1))
 
 

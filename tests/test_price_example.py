@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from freightlens.operators import explain
 from freightlens.plans.comparison import PricingRun
 from freightlens.sources.tables import Tables
 
@@ -41,7 +42,10 @@ QUOTES = [  # carrier, route, age in hours, transit, charges
 
 @pytest.fixture(scope="module")
 def run(spark, small_dir):
-    landed = Tables(spark, small_dir)
+    return pricing_run(spark, Tables(spark, small_dir), QUOTES)
+
+
+def pricing_run(spark, landed, quotes):
 
     def table(name, rows):
         schema = getattr(landed, name).schema
@@ -51,7 +55,7 @@ def run(spark, small_dir):
     routes = [dict(zip(names, row, strict=True)) | {"row_no": i} for i, row in enumerate(ROUTES)]
     places = {row[0]: row[1:3] for row in ROUTES}
     lanes, captures, lines = [], [], []
-    for i, (carrier, route, age, transit, charges) in enumerate(QUOTES):
+    for i, (carrier, route, age, transit, charges) in enumerate(quotes):
         origin, destination = places[route]
         lane = {"carrier": carrier, "origin": origin, "destination": destination}
         key = f"{origin}{'|' if carrier == 'maersk' else '-'}{destination}"
@@ -109,3 +113,27 @@ def test_client_lists(run):
     expected |= {("special", route): standard[route] for route in ("1", "3")}
     expected |= {("granite", "4"): (1050, "30 days", None), ("granite", "5"): (900, "28 days", "180 EUR")}
     assert found == expected
+
+
+def test_breakdown_adds_up_to_the_best_price(run):
+    lanes = explain.winning_lanes(run.comparison, run.prices)
+    found = {}
+    for row in explain.price_breakdown(run.comparison, lanes, run.quotes, run.t.charge_rules).collect():
+        found.setdefault(row.route_id, set()).add((row.carrier, row.category, row.charge_name, float(row.amount)))
+    assert found == {
+        "1": {("hapag", "ocean", "Ocean Freight", 1000), ("hapag", "freight", "Fuel", 100)},
+        "2": {("maersk", "ocean", "Basic Ocean Freight", 1400), ("maersk", "import", "Import Service", 100)},
+        "3": {("cma", "flat", "Flat rate", 950)}, "4": {("zim", "flat", "Flat rate", 800)}, "5": {("one", "flat", "Flat rate", 700)},
+    }
+
+
+def test_charges_kept_from_older_quotes(spark, small_dir):
+    """Route 1 keeps an old surcharge that costs hapag the win; route 2's old one is quoted again."""
+    older = [("hapag", "1", 30, "20", [("Freight Surcharges", "Congestion", "45"), ("Freight Surcharges", "Fuel", "300")]),
+             ("hapag", "2", 90, "20", [("Import Surcharges", "Port", "500")])]
+    run = pricing_run(spark, Tables(spark, small_dir), [*older, *QUOTES])
+    totals = explain.latest_lane_totals(run.quotes, run.t.charge_rules)
+    found = explain.retained_charge_impact(run.comparison, run.lanes, totals, run.expiry).collect()
+    assert [(r.route_id, int(r.hapag), r.best_carrier, int(r.latest_hapag), r.latest_best_carrier, r.winner_changes) for r in found] == [
+        ("1", 1145, "maersk", 1100, "hapag", True)
+    ]
