@@ -47,9 +47,13 @@ def tokens(piece: blocks.Piece) -> Tokens:
     return Tokens(values, row, np.arange(len(row)) - np.repeat(ends - sizes, sizes))
 
 
+def gram_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return blocks.mix(context * np.uint64(0x9E3779B97F4A7C15) + word)
+
+
 def longer_grams(shorter: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Hash of the gram that ends at each token, from those one word shorter; the first has none."""
-    return blocks.mix(np.concatenate([[END], shorter[:-1]]) * np.uint64(0x9E3779B97F4A7C15) + words)
+    return gram_hash(np.concatenate([[END], shorter[:-1]]), words)
 
 
 def find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,39 +77,47 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def count_grams(texts: DataFrame, length: int, frequent: np.ndarray) -> DataFrame:
-    """``gram, context, shorter, n`` of grams one word longer than the ``frequent`` ones of ``length`` words.
+    """``pair, n`` of grams one word longer than the ``frequent`` ones of ``length`` words.
 
-    ``context`` is the gram without its last word and ``shorter`` that without its first; a gram can
-    only be frequent if both are.
+    A gram can only be frequent if what it is without its last and without its first word both are.
+    The places of these two in ``frequent``, the first in the upper half of ``pair``, name the gram.
     """
     known = texts.sparkSession.sparkContext.broadcast(frequent)
-    columns = ["gram", "context", "shorter"]
 
     def summed(parts: list[np.ndarray]) -> pa.RecordBatch:
-        rows = np.concatenate(parts, axis=1)
-        _, first, n = np.unique(rows[0], return_index=True, return_counts=True)
-        return pa.record_batch([*(pa.array(x.view(np.int64)) for x in rows[:, first]), pa.array(n)], [*columns, "n"])
+        pairs, n = np.unique(np.concatenate(parts), return_counts=True)
+        return pa.record_batch([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
             for piece in blocks.pieces(batch.column(0)):
                 found = tokens(piece)
-                shorter = found.values
+                grams = found.values
                 for _ in range(length - 1):
-                    shorter = longer_grams(shorter, found.values)
-                usual = find(known.value, shorter)[1] & (found.place >= length - 1)
-                at = np.flatnonzero(usual[1:] & usual[:-1] & (found.place[1:] >= length)) + 1
-                parts.append(np.stack([longer_grams(shorter, found.values)[at], shorter[at - 1], shorter[at]]))
-                size += len(at)
+                    grams = longer_grams(grams, found.values)
+                at, usual = find(known.value, grams)
+                usual &= found.place >= length - 1
+                last = np.flatnonzero(usual[1:] & usual[:-1] & (found.place[1:] >= length)) + 1
+                parts.append(at[last - 1] << 32 | at[last])
+                size += len(last)
                 if size > GATHERED_GRAMS:
                     yield summed(parts)
                     parts, size = [], 0
         if size:
             yield summed(parts)
 
-    counted = texts.select("text").mapInArrow(count, "gram long, context long, shorter long, n long")
-    return counted.groupBy(*columns).agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
+
+@dataclass
+class Grams:
+    """Frequent grams of one length, sorted by hash: their counts, chances and last words."""
+
+    names: np.ndarray
+    counts: np.ndarray
+    chances: np.ndarray
+    last: np.ndarray
 
 
 @dataclass
@@ -118,26 +130,27 @@ class Level:
     chances: np.ndarray
 
 
-def choose_states(
-    before: tuple[np.ndarray, np.ndarray, np.ndarray], grams: np.ndarray, context: np.ndarray, shorter: np.ndarray,
-    n: np.ndarray, divergence: float,
-) -> tuple[Level, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def choose_states(before: Grams, pairs: np.ndarray, n: np.ndarray, divergence: float) -> tuple[Level, Grams]:
     """Test each context against its suffix and keep those that tell more.
 
-    ``before`` holds the sorted grams one word shorter with their counts and chances. A context stays
-    if it raises the log-likelihood of the texts by over ``divergence`` for each word it lists.
+    ``pairs`` name grams by two of ``before``, as ``count_grams`` does. A context stays if it raises the
+    log-likelihood of the texts by over ``divergence`` for each word it lists.
     """
-    names, counts, chances = before
-    at = np.searchsorted(names, context)
-    backed = chances[np.searchsorted(names, shorter)]
-    listed = np.bincount(at, n, len(names))
+    context, shorter = pairs >> 32, pairs & 0xFFFFFFFF
+    last = before.last[shorter]
+    names = gram_hash(before.names[context], last)
+    order = np.argsort(names)
+    names, context, shorter, last, n = (x[order] for x in (names, context, shorter, last, n))
+    size, counts = len(before.names), before.counts
+    backed = before.chances[shorter]
+    listed = np.bincount(context, n, size)
     left = (counts - listed + 1) / (counts + 1)
-    own = n / (counts[at] + 1) + left[at] * backed
-    gain = np.bincount(at, n * np.log(own / backed), len(names)) + (counts - listed) * np.log(left)
-    kept = gain > divergence * (np.bincount(at, minlength=len(names)) + 1)
-    own = np.where(kept[at], own, backed)
-    level = Level(names[kept], np.log10(left[kept]), grams[kept[at]], np.log10(own[kept[at]]))
-    return level, (grams, n, own)
+    own = n / (counts[context] + 1) + left[context] * backed
+    gain = np.bincount(context, n * np.log(own / backed), size) + (counts - listed) * np.log(left)
+    kept = gain > divergence * (np.bincount(context, minlength=size) + 1)
+    own = np.where(kept[context], own, backed)
+    level = Level(before.names[kept], np.log10(left[kept]), names[kept[context]], np.log10(own[kept[context]]))
+    return level, Grams(names, n, own, last)
 
 
 def score_texts(
@@ -164,20 +177,18 @@ def score_texts(
     least = max(3, int(np.ceil(share * total)))
 
     def collect(frame: DataFrame) -> list[np.ndarray]:
-        """Rows that reach ``least``, sorted by their first column: at most ``1 / share`` of them."""
-        table = frame.where(F.col("n") >= least).toArrow()
-        first = table.column(0).to_numpy().view(np.uint64)
-        order = np.argsort(first)
-        hashes = (column.to_numpy()[order].view(np.uint64) for column in table.columns[:-1])
-        return [*hashes, table["n"].to_numpy()[order]]
+        """Columns of the rows that reach ``least``: at most ``1 / share`` rows."""
+        return [column.to_numpy() for column in frame.where(F.col("n") >= least).toArrow().columns]
 
     words, n = collect(counts)
+    order = np.argsort(words.view(np.uint64))
+    words, n = words.view(np.uint64)[order], n[order]
     unit = np.log10(total + distinct + 1)
-    before, levels = (words, n, (n + 1) / (total + distinct + 1)), []
+    before, levels = Grams(words, n, (n + 1) / (total + distinct + 1), words), []
     for length in range(1, longest + 1):
-        if not len(before[0]):
+        if not len(before.names):
             break
-        level, before = choose_states(before, *collect(count_grams(texts, length, before[0])), divergence)
+        level, before = choose_states(before, *collect(count_grams(texts, length, before.names)), divergence)
         levels.append(level)
     model = documents.sparkSession.sparkContext.broadcast((words, np.log10(n + 1), levels))
 
