@@ -80,7 +80,9 @@ def share_openings(turns: DataFrame, donor: Column, shared: Column) -> DataFrame
     whole = sizes.join(openings, "donor", "left").select("conv_id", "n", "shared", opening.alias("opening"))
     length = F.size("opening") + F.greatest(F.col("n") - F.col("shared"), F.lit(0))
     whole = settle(whole.withColumn("length", length.cast("long")))
-    first = F.concat(F.array(F.struct(*(F.lit(0).cast(t).alias(n) for n, t in zip(("place", "a", "b", "words"), ("long", "long", "long", "int"))))), "opening")
+    zero = F.lit(0).cast("long")
+    no_turn = F.struct(zero.alias("place"), zero.alias("a"), zero.alias("b"), F.lit(0).alias("words"))
+    first = F.concat(F.array(no_turn), "opening")
     given = whole.select("conv_id", "length", F.explode(first).alias("x")).select(
         "conv_id", "length", F.col("x.place").alias("depth"), "x.a", "x.b", "x.words"
     )
@@ -210,7 +212,8 @@ def sum_subtrees(nodes: DataFrame, rows: DataFrame, task_weight: int = TASK_WEIG
         )
         between = rows.select(F.col("conv_id").alias("through"), F.col("depth").alias("at"), "node").join(split, "through")
         between = between.where("at >= top_depth and at < level").join(below, "top")
-        left = parted.where("node <> centroid").join(between.select("node", "cut", "more_leaves", "more_saved").withColumnRenamed("cut", "less"), "node", "left")
+        added = between.select("node", F.col("cut").alias("less"), "more_leaves", "more_saved")
+        left = parted.where("node <> centroid").join(added, "node", "left")
         state = settle(
             left.select(
                 "node", "parent", "conv_id", "depth", (F.col("weight") - F.coalesce("less", zero)).alias("weight"), "leaf", "saves",
@@ -219,7 +222,7 @@ def sum_subtrees(nodes: DataFrame, rows: DataFrame, task_weight: int = TASK_WEIG
             )
         )
     flat = reduce(DataFrame.unionByName, small, state).select(
-        *(F.col(f"{group}.{name}").alias(f"{group}_{name}") for group in ("top",) for name in "ab"),
+        *(F.col(f"top.{name}").alias(f"top_{name}") for name in "ab"),
         "depth",
         *(F.col(f"{group}.{name}").alias(f"{group}_{name}") for group in ("node", "parent") for name in "ab"),
         "weight", "leaf", "saves", "n_leaves", "saved",
