@@ -19,7 +19,6 @@ lane with a large share of the captures collapses to one row per map task.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ from freightlens.functions import amounts as A
 from freightlens.functions.clock import ntz_micros, wall_literal
 from freightlens.functions.text import clean_message, utrim
 from freightlens.operators import fx
+from freightlens.sources.versions import read_if_written
 
 LANE_STATE_COLUMNS = (
     "carrier",
@@ -344,25 +344,26 @@ def attempt_rows(quote_captures: DataFrame) -> DataFrame:
     )
 
 
-def _existing_log(spark, log_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(log_path).select("capture_id")
-    except AnalysisException:
-        return None
+def logged_attempts(spark, log_path: str, dates: list) -> DataFrame | None:
+    """``capture_id`` and ``date`` of the log's attempts of ``dates``; other dates' partitions are not read."""
+    log = read_if_written(spark, log_path, "capture_id bigint, date date")
+    return None if log is None else log.filter(F.col("date").isin(dates))
 
 
 def append_attempts(spark, quote_captures: DataFrame, log_path: str) -> int:
     """Append attempts not yet logged to the date-partitioned attempt log at ``log_path``.
 
-    ``capture_id`` identifies an attempt: captures already in the log are skipped, so
-    appending the same captures twice adds nothing and earlier contents stay. The new rows
-    are staged to a checkpoint before the append, so the anti-join against the log is not
-    re-run while the log is being written. Returns the number of rows appended.
+    ``capture_id`` identifies an attempt, and its time never changes, so a capture that was logged
+    before is found among the attempts of its date. Appending captures twice adds nothing, and earlier
+    contents stay. The new rows are staged to a checkpoint before the append, so that the log is not
+    read while it is being written. Returns the number of rows appended.
     """
     new = attempt_rows(quote_captures).dropDuplicates(["capture_id"])
-    existing = _existing_log(spark, log_path)
-    if existing is not None:
-        new = new.join(existing, "capture_id", "left_anti")
+    dates = [row["date"] for row in new.select("date").distinct().collect()]
+    logged = logged_attempts(spark, log_path, dates)
+    if logged is not None:
+        new = new.join(logged, ["capture_id", "date"], "left_anti").select(*new.columns)
     staged = new.checkpoint(eager=True)
-    staged.write.mode("append").partitionBy("date").parquet(log_path)
+    # Few files per date, and several tasks for a date with many attempts.
+    staged.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(log_path)
     return staged.count()
