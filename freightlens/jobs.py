@@ -485,18 +485,18 @@ def _snapshot_cells(run: PricingRun) -> DataFrame:
 
 
 def write_quote_snapshot(spark, data_dir):
-    """Write the current quote state as one wide CSV folder per carrier; return its long cells."""
-    run = _run(spark, data_dir)
-    cells = _snapshot_cells(run).persist()
-    snapshots.write_snapshot(cells, workspace.run_folder(spark, "quote_snapshot"))
+    """Publish the current quote state as one wide CSV folder per carrier, in place of the previous
+    snapshot; return its long cells."""
+    cells = workspace.store(spark, "quote_snapshot_cells", cells=_snapshot_cells(_run(spark, data_dir)))["cells"]
+    snapshots.publish_snapshot(cells, workspace.job_folder(spark, "quote_snapshot"))
     return cells
 
 
 def unpivot_charges(spark, data_dir):
     """Charges read back from the wide snapshot files written from the current quote state."""
-    run = _run(spark, data_dir)
-    folder = workspace.run_folder(spark, "quote_snapshot")
-    snapshots.write_snapshot(_snapshot_cells(run), folder)
+    folder = workspace.run_folder(spark, "unpivot_charges")
+    cells = workspace.store(spark, "quote_snapshot_cells", cells=_snapshot_cells(_run(spark, data_dir)))["cells"]
+    snapshots.write_snapshot(cells, folder)
     scanned = snapshots.scan_quote_csv(spark, folder)
     carrier = F.regexp_extract(F.col("file"), r"/([^/]+)/[^/]+$", 1)
     return snapshots.unpivot_charges(scanned.select(carrier.alias("carrier"), F.col("key").alias("lane_key"), "column", "value"))

@@ -4,20 +4,27 @@ The engine keeps charges long (one row per lane and charge). The wide layout is
 exchange format for people and spreadsheets, so it is produced and read here:
 
 * ``snapshot_cells``   long (carrier, lane_key, column, value) rows in snapshot naming
-* ``write_snapshot``   one wide CSV folder per carrier, overwriting the previous one
+* ``write_snapshot``   one wide CSV folder per carrier
+* ``publish_snapshot`` the same as the current snapshot, in place of the previous one
 * ``scan_quote_csv``   wide CSV files of any layout back to long cells
 * ``unpivot_charges``  snapshot charge columns back to charge rows
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from freightlens.carriers import CARRIER_SETTINGS
 from freightlens.functions.amounts import MONEY
 from freightlens.functions.text import utrim
 from freightlens.operators.charges import OCEAN_ALIAS, snapshot_cells as charge_cells
+from freightlens.sources import versions
 
 # Fixed columns of every snapshot, in order; charge columns follow.
 BASE_COLUMNS = ("key", "origin", "destination", "last_attempt_at", "quoted_at", "status", "message")
@@ -26,8 +33,7 @@ CURRENCY_SUFFIX = " | Curr"
 SUMMARY_COLUMNS = (OCEAN_ALIAS[1], OCEAN_ALIAS[1] + " Curr")
 # Carriers whose snapshot sorts charge columns by name (the others keep first-seen order).
 SORTED_CHARGE_COLUMNS = ("hapag", "cma")
-# Most distinct charge columns one carrier's snapshot may have; the names are collected
-# to lay out the wide file, so their number is checked.
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def _text(c: Column) -> Column:
@@ -93,19 +99,23 @@ def wide_snapshot(cells: DataFrame, carrier: str) -> DataFrame:
     return wide.orderBy("lane_key").select(*[F.col(f"`{c}`") for c in columns])
 
 
-def write_snapshot(cells: DataFrame, path: str, carriers: tuple[str, ...] | None = None) -> list[str]:
-    """Write one wide CSV folder per carrier under ``path`` (``<path>/<carrier>``), overwriting.
+def write_snapshot(
+    cells: DataFrame, path: str, carriers: tuple[str, ...] | None = None, byte_order_mark: bool = False
+) -> list[str]:
+    """Write one wide CSV folder per carrier to new folders under ``path`` (``<path>/<carrier>``).
 
-    Cells are quoted when needed, so messages with quotes and line breaks survive.
-    Returns the folders written.
+    Cells are quoted when needed, so messages with quotes and line breaks survive. Some spreadsheet
+    programs read UTF-8 only after a byte-order mark. Returns the folders written.
     """
     carriers = carriers or tuple(r["carrier"] for r in cells.select("carrier").distinct().collect())
     out = []
     for carrier in carriers:
         target = f"{path.rstrip('/')}/{carrier}"
+        wide = wide_snapshot(cells, carrier)
+        if byte_order_mark:
+            wide = wide.withColumnRenamed(BASE_COLUMNS[0], BYTE_ORDER_MARK + BASE_COLUMNS[0])
         (
-            wide_snapshot(cells, carrier)
-            .write
+            wide.write
             .option("header", True)
             .option("escape", '"')
             .option("quoteAll", False)
@@ -117,29 +127,63 @@ def write_snapshot(cells: DataFrame, path: str, carriers: tuple[str, ...] | None
     return out
 
 
-def list_files(spark: SparkSession, path: str, pattern: str = "*.csv") -> list[str]:
-    """Paths of the files under ``path`` matching ``pattern`` (file contents are not read)."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", pattern)
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path")
-    )
-    return sorted(r["path"] for r in listing.collect())
+def publish_snapshot(cells: DataFrame, root: str) -> str:
+    """Replace the current snapshot under ``root``; return the folder of the new one.
+
+    ``versions.current_version`` names the folder to read. It holds the previous snapshot until
+    the files of all carriers are written.
+    """
+    folder = versions.new_version(root)
+    write_snapshot(cells, folder)
+    versions.publish(cells.sparkSession, root, folder)
+    return folder
+
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("header", True).option("multiLine", True).option("escape", '"')
 
-def _read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
-    df = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("enforceSchema", False)
-        .csv(path)
+
+def header_layouts(spark: SparkSession, path: str, pattern: str = "*.csv") -> list[tuple[list[str], list[str]]]:
+    """(column names, files) of each header found in the files under ``path``.
+
+    A first line with an open quote goes on in the next line, so such a file is a layout by itself.
+    """
+    lines = (
+        spark.read.option("pathGlobFilter", pattern).option("recursiveFileLookup", True).text(path)
+        .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+        .withColumn("order", F.monotonically_increasing_id())
+    )
+    first = lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "order").alias("header"))
+    files_by_header = defaultdict(list)
+    for row in first.collect():
+        open_quote = row["header"].count('"') % 2
+        files_by_header[row["header"], row["file"] if open_quote else None].append(unquote(row["file"]))
+    layouts = []
+    for files in files_by_header.values():
+        names = _csv_reader(spark).csv(files[0]).columns
+        layouts.append(([name.removeprefix(BYTE_ORDER_MARK) for name in names], sorted(files)))
+    return layouts
+
+
+def _scan_layout(spark: SparkSession, names: list[str], files: list[str]) -> DataFrame:
+    """Cells of all files with one header, read together."""
+    schema = StructType([StructField(name, StringType()) for name in names])
+    # A file with line breaks in its cells is read by one task, so its rows are numbered in file order.
+    rows = _csv_reader(spark).schema(schema).csv(files).select(
+        F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_order"), F.struct("*").alias("_row")
     )
-    # A UTF-8 byte-order mark would otherwise stick to the first header.
-    renames = {c: c.replace("\ufeff", "") for c in df.columns if "\ufeff" in c}
-    return df.withColumnsRenamed(renames) if renames else df
+    position = F.row_number().over(Window.partitionBy("_file").orderBy("_order"))
+
+    def cell(name: str) -> Column:
+        return F.col("_row").getField(name) if name in names else F.lit(None).cast("string")
+
+    cells = [F.struct(F.lit(name).alias("column"), cell(name).alias("value")) for name in names if name not in BASE_COLUMNS]
+    return rows.withColumn("_pos", position).select(
+        F.col("_file").alias("file"),
+        F.col("_pos").cast("bigint").alias("pos"),
+        *[cell(name).try_cast("timestamp_ntz").alias(name) if name in TIME_COLUMNS else cell(name).alias(name) for name in BASE_COLUMNS],
+        F.inline(F.array(*cells) if cells else F.expr("CAST(array() AS array<struct<column: string, value: string>>)")),
+    ).filter("value <> ''")
 
 
 def scan_quote_csv(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
@@ -147,49 +191,13 @@ def scan_quote_csv(spark: SparkSession, path: str, pattern: str = "*.csv") -> Da
 
     One row per file row and non-empty charge cell, with the fixed columns as text (a
     fixed column missing from a file is NULL) and ``pos``, the row's position in its file
-    from 1. Header names are kept exactly; values are the cell text unchanged.
+    from 1. Header names are kept exactly; values are the cell text unchanged. Files with the
+    same header are read in one scan.
     """
-    parts = []
-    for file in list_files(spark, path, pattern):
-        df = _read_wide_csv(spark, file)
-        charge_cols = [c for c in df.columns if c not in BASE_COLUMNS]
-        base = [
-            (F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string")).alias(c) for c in BASE_COLUMNS
-        ]
-        cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").alias("value")) for c in charge_cols])
-        numbered = df.withColumn("_mid", F.monotonically_increasing_id())
-        parts.append(
-            numbered.select(
-                F.lit(file).alias("file"),
-                "_mid",
-                *base,
-                F.inline(cells) if charge_cols else F.inline(F.array(F.struct(F.lit(None).cast("string").alias("column"), F.lit(None).cast("string").alias("value")))),
-            )
-        )
-    if not parts:
+    layouts = header_layouts(spark, path, pattern)
+    if not layouts:
         raise FileNotFoundError(f"no snapshot files under {path}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    numbered = out.withColumn("pos", F.dense_rank().over(_file_window()))
-    return numbered.filter(F.col("value").isNotNull() & (F.col("value") != "")).select(
-        "file",
-        F.col("pos").cast("bigint").alias("pos"),
-        "key",
-        "origin",
-        "destination",
-        *[F.col(c).try_cast("timestamp_ntz").alias(c) for c in TIME_COLUMNS],
-        "status",
-        "message",
-        "column",
-        "value",
-    )
-
-
-def _file_window():
-    from pyspark.sql import Window
-
-    return Window.partitionBy("file").orderBy("_mid")
+    return reduce(DataFrame.unionByName, [_scan_layout(spark, names, files) for names, files in layouts])
 
 
 def unpivot_charges(cells: DataFrame) -> DataFrame:

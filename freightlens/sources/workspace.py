@@ -25,9 +25,14 @@ def shared_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The folder that all runs of ``job`` share."""
+    return f"{shared_root(spark)}/freightlens/{job}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``; runs never share or overwrite each other's folders."""
-    return f"{shared_root(spark)}/freightlens/{job}/{uuid.uuid4().hex}"
+    return f"{job_folder(spark, job)}/{uuid.uuid4().hex}"
 
 
 def store(spark: SparkSession, job: str, **tables: DataFrame) -> dict[str, DataFrame]:
