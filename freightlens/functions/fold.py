@@ -62,8 +62,10 @@ def is_ascii(c: Column) -> Column:
 
 
 def repaired_and_folded(c: Column) -> Column:
-    """Struct (repaired, folded) of text; Python runs only for text with non-ASCII characters."""
+    """Struct (repaired, folded) of text; Python sees only text with non-ASCII characters."""
     ascii_fold = utrim(collapse_spaces(F.lower(c)))
+    # Spark calls a Python function for every row, whatever the condition around it, so ASCII text goes in as NULL.
+    other = F.when(~is_ascii(c), c)
     return F.when(
         is_ascii(c), F.struct(c.alias("repaired"), ascii_fold.alias("folded"))
-    ).otherwise(_repair_and_fold(c))
+    ).otherwise(_repair_and_fold(other))

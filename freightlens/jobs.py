@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions import amounts as A
 from freightlens.operators import (
-    catalog, charges, cleaning, explain, extract, fx, ledger, logs, offers, pricing, quarantine, queue, rules, state,
+    attempts, catalog, charges, cleaning, explain, extract, fx, ledger, logs, offers, pricing, quarantine, queue, rules, state,
 )
 from freightlens.plans import backfill
 from freightlens.sources import files, pages, snapshots, workspace
@@ -40,16 +40,20 @@ def _capture_period(captures: DataFrame) -> tuple[datetime, datetime]:
     return first, last
 
 
-def _run_at_latest_capture(spark: SparkSession, data_dir: str) -> PricingRun:
-    """A pricing run as of the latest capture, with the quote state computed once and stored."""
-    t = Tables(spark, data_dir)
-    run = PricingRun(t, as_of=_capture_period(t.quote_captures)[1])
+def _run_with_stored_state(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> PricingRun:
+    """A pricing run whose quote state is computed once and stored, for jobs that use it more than once."""
+    run = PricingRun(Tables(spark, data_dir), as_of=as_of)
     lanes, charge_state = run.state
     stored = workspace.store(spark, "quote_state", lanes=lanes, charges=charge_state)
     run.state = stored["lanes"], stored["charges"]
     return run
 
 
+def _run_at_latest_capture(spark: SparkSession, data_dir: str) -> PricingRun:
+    latest = _capture_period(Tables(spark, data_dir).quote_captures)[1]
+    return _run_with_stored_state(spark, data_dir, latest)
+
+
 def logs_as_of(console_logs: DataFrame):
     """Latest console line time (UTC), the default end of the log reports' windows."""
     # As a number, so that the time zone of this process has no part in it.
@@ -235,6 +239,11 @@ def lane_history(spark, data_dir):
     return state.lane_history(Tables(spark, data_dir).quote_captures)
 
 
+def failure_causes(spark, data_dir):
+    """Causes of failed quote attempts, and how often the lane's next attempt succeeds."""
+    return attempts.failure_causes(Tables(spark, data_dir).quote_captures)
+
+
 def compact_quote_state(spark, data_dir):
     return state.compact_quote_state(Tables(spark, data_dir).quote_captures)
 
@@ -315,13 +324,13 @@ def dthc_by_route(spark, data_dir):
 
 
 def winner_dthc(spark, data_dir):
-    run = _run(spark, data_dir)
+    run = _run_with_stored_state(spark, data_dir)
     return pricing.winner_dthc(run.comparison, run.dthc).select("route_id", "origin", "destination", "best_carrier", "dthc")
 
 
 def client_price_lists(spark, data_dir):
     """Publish one output per client list; return all lists with their route ids, for checking."""
-    lists = workspace.store(spark, "client_price_lists", lists=_run(spark, data_dir).price_lists)["lists"]
+    lists = workspace.store(spark, "client_price_lists", lists=_run_with_stored_state(spark, data_dir).price_lists)["lists"]
     publish_price_lists(lists, workspace.run_folder(spark, "published_lists"))
     return lists
 
@@ -348,7 +357,7 @@ def retained_charge_impact(spark, data_dir):
 
 
 def _one_list(spark, data_dir, name):
-    return _run(spark, data_dir).price_lists.filter(F.col("list_name") == name).drop("list_name")
+    return _run_with_stored_state(spark, data_dir).price_lists.filter(F.col("list_name") == name).drop("list_name")
 
 
 def standard_price_list(spark, data_dir):
@@ -439,26 +448,25 @@ def log_transitions(spark, data_dir):
 
 # ---- saved pages ----------------------------------------------------------------------
 
-def _page_rows(spark, data_dir):
-    t = Tables(spark, data_dir)
-    return t, pages.page_rows(t.capture_pages)
+def _page_rows(spark, data_dir, carrier):
+    return pages.carrier_page_rows(Tables(spark, data_dir).capture_pages, carrier)
 
 
 def extract_grouped_charges(spark, data_dir):
-    return extract.extract_grouped_charges(_page_rows(spark, data_dir)[1])
+    return extract.extract_grouped_charges(_page_rows(spark, data_dir, "hapag"))
 
 
 def extract_itemized_charges(spark, data_dir):
-    return extract.extract_itemized_charges(_page_rows(spark, data_dir)[1])
+    return extract.extract_itemized_charges(_page_rows(spark, data_dir, "maersk"))
 
 
 def extract_rate_table(spark, data_dir):
-    return extract.extract_rate_table(_page_rows(spark, data_dir)[1])
+    return extract.extract_rate_table(_page_rows(spark, data_dir, "cma"))
 
 
 def extract_quote_details(spark, data_dir):
-    t, rows = _page_rows(spark, data_dir)
-    return extract.extract_quote_details(rows, t.capture_pages, t.quote_captures)
+    t = Tables(spark, data_dir)
+    return extract.extract_quote_details(_page_rows(spark, data_dir, "hapag"), t.capture_pages, t.quote_captures)
 
 
 def classify_captures(spark, data_dir):

@@ -1,7 +1,7 @@
 """The whole daily run: quote state, carrier comparison, client price lists and run health.
 
-Each output is written once to its own folder. The comparison is written first and read
-back for the lists, so the lineage of the lists starts at a stored table and a lost
+Each output is written once to its own folder. The quote state is read back for the comparison
+and the terminal charges, and the comparison for the lists, so charges are folded once, the lineage of the lists starts at a stored table and a lost
 executor never re-runs the whole pricing plan.
 """
 
@@ -37,6 +37,7 @@ def daily_price_run(spark: SparkSession, tables: Tables, folder: str, as_of=None
     )
     lanes, charges = run.state
     state.write_state(lanes, charges, out.lane_state)
+    run.state = state.read_state(spark, out.lane_state)
     write_comparison(run.comparison, out.comparison)
     stored = spark.read.parquet(out.comparison)
     lists = pricing_lists_from(run, stored)
