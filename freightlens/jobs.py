@@ -49,6 +49,17 @@ def _run_with_stored_state(spark: SparkSession, data_dir: str, as_of: datetime |
     return run
 
 
+def _run_for_price_lists(spark: SparkSession, data_dir: str) -> PricingRun:
+    """A pricing run with stored quote state and amounts as quoted, which terminal charges are looked up in.
+
+    The lookup's rules test the parsed currency many times; on stored values its code stays small enough
+    for Spark to compile.
+    """
+    run = _run_with_stored_state(spark, data_dir)
+    run.original_quotes = workspace.store(spark, "original_quotes", quotes=run.original_quotes)["quotes"]
+    return run
+
+
 def _run_at_latest_capture(spark: SparkSession, data_dir: str) -> PricingRun:
     latest = _capture_period(Tables(spark, data_dir).quote_captures)[1]
     return _run_with_stored_state(spark, data_dir, latest)
@@ -320,17 +331,17 @@ def compare_carriers(spark, data_dir):
 
 
 def dthc_by_route(spark, data_dir):
-    return _run(spark, data_dir).dthc
+    return _run_for_price_lists(spark, data_dir).dthc
 
 
 def winner_dthc(spark, data_dir):
-    run = _run_with_stored_state(spark, data_dir)
+    run = _run_for_price_lists(spark, data_dir)
     return pricing.winner_dthc(run.comparison, run.dthc).select("route_id", "origin", "destination", "best_carrier", "dthc")
 
 
 def client_price_lists(spark, data_dir):
     """Publish one output per client list; return all lists with their route ids, for checking."""
-    lists = workspace.store(spark, "client_price_lists", lists=_run_with_stored_state(spark, data_dir).price_lists)["lists"]
+    lists = workspace.store(spark, "client_price_lists", lists=_run_for_price_lists(spark, data_dir).price_lists)["lists"]
     publish_price_lists(lists, workspace.run_folder(spark, "published_lists"))
     return lists
 
@@ -357,7 +368,7 @@ def retained_charge_impact(spark, data_dir):
 
 
 def _one_list(spark, data_dir, name):
-    return _run_with_stored_state(spark, data_dir).price_lists.filter(F.col("list_name") == name).drop("list_name")
+    return _run_for_price_lists(spark, data_dir).price_lists.filter(F.col("list_name") == name).drop("list_name")
 
 
 def standard_price_list(spark, data_dir):

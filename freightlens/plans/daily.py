@@ -38,6 +38,9 @@ def daily_price_run(spark: SparkSession, tables: Tables, folder: str, as_of=None
     lanes, charges = run.state
     state.write_state(lanes, charges, out.lane_state)
     run.state = state.read_state(spark, out.lane_state)
+    # Terminal charges are looked up in the amounts as quoted; stored, they keep Spark's generated code small.
+    run.original_quotes.write.parquet(f"{folder}/original_quotes")
+    run.original_quotes = spark.read.parquet(f"{folder}/original_quotes")
     write_comparison(run.comparison, out.comparison)
     stored = spark.read.parquet(out.comparison)
     lists = pricing_lists_from(run, stored)
