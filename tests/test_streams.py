@@ -67,6 +67,15 @@ def test_resumed_quote_stream_equals_batch(spark, scratch_dir):
         assert rows(run_quote_stream(spark, scratch_dir)) == rows(expected)
 
 
+def test_quote_stream_keeps_only_lines_that_wait_for_their_capture(spark, scratch_dir):
+    land(spark, scratch_dir, LANDED)
+    run_quote_stream(spark, scratch_dir)
+    _, folder = versions.current_version(spark, f"{scratch_dir}/state")
+    assert [row["capture_id"] for row in spark.read.parquet(f"{folder}/waiting").collect()] == [99]
+    captures = spark.read.parquet(f"{folder}/captures").collect()
+    assert sorted(row["capture_id"] for row in captures) == [1, 2, 3, 4, 5, 6, 7]
+
+
 def test_quote_stream_repeats_a_batch_that_failed(spark, scratch_dir, monkeypatch):
     land(spark, scratch_dir, LANDED)
     publish = versions.publish
