@@ -11,7 +11,7 @@ once per day, the whole period is one plan:
   charge, however old. Charge rows are folded per (lane, charge, first morning that sees
   them); each (lane, charge) then has at most one row per day of data, so a window over it
   is bounded whatever the lane's traffic, and each row is expanded to the mornings it is in
-  force. Replace-mode lanes take the charges of the latest fresh success.
+  force and its lane is fresh. Replace-mode lanes take the charges of the latest fresh success.
 * **FX per day.** Each morning uses the latest UTC fetch date at or before it and the
   best-ranked provider with enough valid rates; a morning with none has no rows.
 
@@ -125,11 +125,12 @@ def charges_in_force(captures: DataFrame, charge_lines: DataFrame, lane_days: Da
     )
     nxt = F.lead("_from").over(Window.partitionBy(*state.CHARGE_KEY).orderBy("_from"))
     until = F.coalesce(F.date_sub(nxt, 1), F.lit(last_day))
-    in_force = folded.withColumn("_until", until).select(
+    # At most one day for each morning of the period, so a lane's days fit in its row.
+    fresh = lane_days.groupBy("carrier", "lane_key").agg(F.collect_set("day").alias("_days"))
+    merged = folded.withColumn("_until", until).join(fresh, ["carrier", "lane_key"]).select(
         *state.CHARGE_KEY, "capture_id", "captured_at", "line_no", "currency", "amount_text",
-        F.explode(F.sequence(F.col("_from"), F.col("_until"))).alias("day"),
+        F.explode(F.filter("_days", lambda day: day.between(F.col("_from"), F.col("_until")))).alias("day"),
     )
-    merged = in_force.join(lane_days.select("day", "carrier", "lane_key"), ["day", "carrier", "lane_key"], "left_semi")
     latest = lane_days.select("day", "carrier", "lane_key", F.col("success_capture_id").alias("capture_id"))
     replaced = (
         rows.filter(is_replace)
@@ -208,5 +209,5 @@ def carrier_win_share(comparisons: DataFrame) -> DataFrame:
 
 
 def write_backfill(comparisons: DataFrame, path: str) -> None:
-    """One partition per day."""
-    comparisons.write.partitionBy("day").parquet(path)
+    """One partition per day, of few files: without the hint every task would write a file for every day."""
+    comparisons.hint("rebalance", "day").write.partitionBy("day").parquet(path)

@@ -2,6 +2,7 @@
 
 import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,3 +26,10 @@ def test_backfill_matches_each_morning(spark, data_root, folder):
         mine = out.filter(F.col("day") == F.lit(d.date())).drop("day")
         assert mine.exceptAll(ref).count() == 0
         assert ref.exceptAll(mine).count() == 0
+
+
+def test_backfill_writes_few_files_for_a_day(spark, scratch_dir):
+    rows = spark.range(0, 400, numPartitions=8).selectExpr("id AS route_id", "date_add(date'2026-03-01', int(id % 5)) AS day")
+    backfill.write_backfill(rows, f"{scratch_dir}/days")
+    assert len(list(Path(scratch_dir, "days").glob("day=*/*.parquet"))) == 5
+    assert spark.read.parquet(f"{scratch_dir}/days").count() == 400
