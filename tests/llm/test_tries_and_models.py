@@ -117,7 +117,9 @@ def plain_scores(texts, train, longest, divergence):
     }, len(states)
 
 
-def test_suffix_tree_scores_equal_a_plain_version(spark):
+@pytest.mark.parametrize("share", [1 / 5_000_000, 1.0])
+def test_suffix_tree_scores_equal_a_plain_version(spark, share):
+    """Grams under any share of the tokens count all the same."""
     rng = random.Random(4)
     phrases = ["the ship leaves port", "the crane lifts cargo", "a ship leaves late", "port of call", "THE end"]
     texts = {i: " ".join(rng.choices([*phrases, f"rare{i % 40}", "É"], k=rng.randint(1, 12))) for i in range(150)}
@@ -126,7 +128,7 @@ def test_suffix_tree_scores_equal_a_plain_version(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, word string, n int").repartition(3)
     expected, states = plain_scores(texts, [i for i in texts if i % 7 != 2 and i < 152], 3, 3.0)
     assert states > 10
-    found = score_texts(table, (F.col("doc_id") % 7 != 2) & (F.col("doc_id") < 152), longest=3).collect()
+    found = score_texts(table, (F.col("doc_id") % 7 != 2) & (F.col("doc_id") < 152), longest=3, share=share).collect()
     assert {r.doc_id: tuple(r[1:4]) for r in found} == {i: x[:3] for i, x in expected.items()}
     for row in found:
         assert tuple(row[4:]) == pytest.approx(expected[row.doc_id][3:], abs=1e-6)
