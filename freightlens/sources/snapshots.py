@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import reduce
+from math import ceil
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -34,6 +35,7 @@ SUMMARY_COLUMNS = (OCEAN_ALIAS[1], OCEAN_ALIAS[1] + " Curr")
 # Carriers whose snapshot sorts charge columns by name (the others keep first-seen order).
 SORTED_CHARGE_COLUMNS = ("hapag", "cma")
 BYTE_ORDER_MARK = "\ufeff"
+CELLS_PER_TASK = 250_000  # laid out in wide rows, which take far more memory than the same rows compressed
 
 
 def _text(c: Column) -> Column:
@@ -95,7 +97,8 @@ def wide_snapshot(cells: DataFrame, carrier: str) -> DataFrame:
     """One carrier's wide snapshot: fixed columns, then its charge columns; rows by lane key."""
     columns = list(BASE_COLUMNS) + _charge_columns(cells, carrier)
     mine = cells.filter(F.col("carrier") == carrier)
-    wide = mine.groupBy("lane_key").pivot("column", columns).agg(F.first("value"))
+    dealt = mine.repartitionByRange(max(1, ceil(mine.count() / CELLS_PER_TASK)), "lane_key")
+    wide = dealt.groupBy("lane_key").pivot("column", columns).agg(F.first("value"))
     return wide.orderBy("lane_key").select(*[F.col(f"`{c}`") for c in columns])
 
 
@@ -168,19 +171,20 @@ def header_layouts(spark: SparkSession, path: str, pattern: str = "*.csv") -> li
 def _scan_layout(spark: SparkSession, names: list[str], files: list[str]) -> DataFrame:
     """Cells of all files with one header, read together."""
     schema = StructType([StructField(name, StringType()) for name in names])
-    # A file with line breaks in its cells is read by one task, so its rows are numbered in file order.
+    # A file with line breaks in its cells is read by one task, so its rows have consecutive numbers in file
+    # order. Only the first number of each file is looked up; the wide rows are neither moved nor sorted.
     rows = _csv_reader(spark).schema(schema).csv(files).select(
         F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_order"), F.struct("*").alias("_row")
     )
-    position = F.row_number().over(Window.partitionBy("_file").orderBy("_order"))
+    starts = rows.groupBy("_file").agg(F.min("_order").alias("_start"))
 
     def cell(name: str) -> Column:
         return F.col("_row").getField(name) if name in names else F.lit(None).cast("string")
 
     cells = [F.struct(F.lit(name).alias("column"), cell(name).alias("value")) for name in names if name not in BASE_COLUMNS]
-    return rows.withColumn("_pos", position).select(
+    return rows.join(F.broadcast(starts), "_file").select(
         F.col("_file").alias("file"),
-        F.col("_pos").cast("bigint").alias("pos"),
+        (F.col("_order") - F.col("_start") + 1).alias("pos"),
         *[cell(name).try_cast("timestamp_ntz").alias(name) if name in TIME_COLUMNS else cell(name).alias(name) for name in BASE_COLUMNS],
         F.inline(F.array(*cells) if cells else F.expr("CAST(array() AS array<struct<column: string, value: string>>)")),
     ).filter("value <> ''")

@@ -64,3 +64,20 @@ def test_files_of_one_header_share_a_scan(spark, scratch_dir):
 def test_no_snapshot_files(spark, scratch_dir):
     with pytest.raises(FileNotFoundError):
         snapshots.scan_quote_csv(spark, scratch_dir)
+
+
+def test_more_cells_take_more_files(spark, scratch_dir, monkeypatch):
+    """Wide rows are laid out in bounded parts and keep their places. All cells are made up for the test."""
+    monkeypatch.setattr(snapshots, "CELLS_PER_TASK", 20)
+    cells = [("cma", f"lane {n:02}", column, f"{column}\n{n}") for n in range(60) for column in ("key", "BAF")]
+    folder = f"{scratch_dir}/bounded"
+    snapshots.write_snapshot(spark.createDataFrame(cells, CELLS), folder)
+    places = {}
+    for row in snapshots.scan_quote_csv(spark, folder).collect():
+        assert row.key.removeprefix("key") == row.value.removeprefix("BAF")
+        places.setdefault(row.file, []).append((row.pos, int(row.value.split("\n")[1])))
+    assert len(places) > 3
+    assert sorted(n for found in places.values() for _, n in found) == [*range(60)]
+    for found in places.values():
+        first = min(n for _, n in found)
+        assert sorted(found) == [(n + 1, first + n) for n in range(len(found))]
