@@ -1,7 +1,7 @@
 """Whole texts as flat byte blocks, so that tasks can tokenise and hash them with numpy.
 
 Spark hands a task Arrow batches. A text column is one byte buffer with row offsets; the
-functions here work on that buffer a few megabytes at a time, which keeps memory bounded
+functions here work on that buffer half a megabyte at a time, which keeps memory bounded
 for any batch. Words are maximal runs of bytes other than ASCII white space, which in UTF-8
 equals the same rule over characters.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -86,6 +86,12 @@ def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[Piece]:
         high = min(high, rows)
         yield Piece(low, data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low])
         low = high
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps of earlier batches; Spark's Python processes outlive their tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from freightlens.llm.blocks import release_memory
+
 #: Words a Python worker remembers before it starts anew; a limit on memory, not on texts.
 REMEMBERED_WORDS = 400_000
 TEXTS_AT_ONCE = 256
@@ -216,6 +218,7 @@ def encode_texts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
                     ["doc_id", "ids", "decoded"],
                 )
         encoder.forget()  # Spark keeps this process for other work, which needs the memory
+        release_memory()
 
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(encode, "doc_id long, ids array<int>, decoded string")

@@ -4,14 +4,16 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from freightlens.llm import blocks, queries
+from freightlens.llm import blocks, quality_rules, queries
 from freightlens.llm.chunk_dedup import chunk_ends, deduplicate_chunks, gear_hashes
 from freightlens.llm.components import connected_components
 from freightlens.llm.decontamination import best_overlap, find_leaks
@@ -273,3 +275,15 @@ def test_urls_are_judged_by_rule_then_by_links(spark):
 def test_digests_of_a_small_folder(spark, small_dir):
     rows = queries.encode_words(spark, small_dir).where("n_tokens = 0").collect()
     assert all(r.ids_sha256 == r.decoded_sha256 == hashlib.sha256(b"").hexdigest() for r in rows)
+
+
+def test_large_batches_are_counted_in_little_memory():
+    """Executors keep their Python processes, so what one step takes is missing in the next."""
+    texts = [" ".join(map(str, range(i, i + 1000))) for i in range(100_000, 101_200)]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts), pa.array(texts)], ["doc_id", "stratum", "text"])
+    tracemalloc.start()
+    counted = sum(found.num_rows for found in quality_rules._count([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == len(texts)
+    assert peak < 60e6
