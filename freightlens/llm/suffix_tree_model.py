@@ -91,13 +91,14 @@ def passes(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n`` over all texts, words as hashes; ends of texts count as a word."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in blocks.pieces(batch.column(0), 4 * blocks.PIECE_BYTES):
-                words, n = np.unique(tokens(piece).values, return_counts=True)
-                yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+    return texts.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
 
-    return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in blocks.pieces(batch.column(0)):
+            words, n = np.unique(tokens(piece).values, return_counts=True)
+            yield pa.record_batch([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
 def add_up(context: np.ndarray, shorter: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,7 +147,7 @@ def count_grams(texts: DataFrame, length: int, frequent: np.ndarray, busy: np.nd
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            for piece in blocks.pieces(batch.column(0), blocks.PIECE_BYTES // 2):
+            for piece in blocks.pieces(batch.column(0)):
                 found = tokens(piece)
                 grams = found.values
                 for _ in range(length - 1):
@@ -273,7 +274,7 @@ def score_texts(
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, base_weights, weights, others = model.value
         for batch in batches:
-            for piece in blocks.pieces(batch.column(2), blocks.PIECE_BYTES // 4):
+            for piece in blocks.pieces(batch.column(2)):
                 found, rows = tokens(piece), len(piece)
                 gram, left = found.values, []
                 n_tokens = np.bincount(found.row, minlength=rows)

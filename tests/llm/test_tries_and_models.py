@@ -7,16 +7,18 @@ import hashlib
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from freightlens.llm import queries
+from freightlens.llm import queries, suffix_tree_model
 from freightlens.llm.conversation_trie import add_up, build_trie
 from freightlens.llm.suffix_tree_model import score_texts
 from freightlens.llm.token_alignment import align_tokenizers, byte_alphabet
@@ -138,6 +140,16 @@ def test_suffix_tree_scores_equal_a_plain_version(spark, share):
     assert score_texts(table.limit(0)).count() == 0
 
 
+def test_words_of_large_batches_are_counted_in_little_memory():
+    texts = [" ".join(map(str, range(i, i + 1000))) for i in range(100_000, 101_200)]
+    tracemalloc.start()
+    counted = sum(sum(found["n"].to_pylist()) for found in suffix_tree_model._count_words([pa.record_batch([pa.array(texts)], ["text"])]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted == 1001 * len(texts)
+    assert peak < 60e6
+
+
 @pytest.mark.parametrize("most_known", [1, 50, 1 << 20])
 def test_alignment_equals_brute_force(spark, most_known):
     files = [queries.tokenizer_file(name) for name in (queries.BYTE_TOKENIZER, queries.PIECE_MODEL)]
