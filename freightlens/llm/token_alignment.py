@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,10 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def _ends(spans: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(map(itemgetter(1), spans), np.int64, len(spans))
+
+
 def _digits(size: int, end: str) -> np.ndarray:
     return np.array([f"{i}{end}".encode() for i in range(size)])
 
@@ -87,10 +92,10 @@ class Encoded:
 
     parts: list[str]
     data: bytes
-    ids_a: list[int]
-    spans_a: list[int]
-    ids_b: list[int]
-    spans_b: list[int]
+    ids_a: np.ndarray
+    spans_a: np.ndarray
+    ids_b: np.ndarray
+    spans_b: np.ndarray
 
 
 class Aligner:
@@ -118,16 +123,16 @@ class Aligner:
 
     def encode(self, groups: list[list[str]]) -> tuple[list[Encoded], list[list[str]]]:
         """Encode each group of stretches as one text; also returns groups that don't come back unchanged."""
-        texts = [" ".join(parts) for parts in groups]
-        found = self.tokenizer.encode_batch([" " + text for text in texts], add_special_tokens=False)
-        protos = self.processor.encode(texts, return_type="proto", num_threads=1)
         good, bad = [], []
-        for parts, text, x, proto in zip(groups, texts, found, protos, strict=True):
-            data, ids_a = (" " + text).encode(), x.ids
-            ends = [(piece.id, piece.end + 1) for piece in proto.pieces]
-            ids_b, spans_b = zip(*ends) if ends else ((), ())
+        # One text at a time: tasks keep all cores busy, and threads within them only cost time.
+        for parts in groups:
+            text = " ".join(parts)
+            data = (" " + text).encode()
+            a = self.tokenizer.encode(" " + text, add_special_tokens=False)
+            b = self.processor.encode(text, return_type="offset_mapping", return_bytes=True)
+            ids_a, ids_b = a.ids, b["ids"]
             if all(b"".join(map(v.pieces.__getitem__, ids)) == data for v, ids in ((self.a, ids_a), (self.b, ids_b))):
-                good.append(Encoded(parts, data, ids_a, [end for _, end in x.offsets], ids_b, spans_b))
+                good.append(Encoded(parts, data, np.array(ids_a), _ends(a.offsets), np.array(ids_b), _ends(b["offsets"]) + 1))
             else:
                 bad.append(parts)
         return good, bad
@@ -140,7 +145,7 @@ class Aligner:
         encoded += self.encode(apart + [[part] for group in failed for part in group])[0]
 
         def flat(name: str) -> np.ndarray:
-            return np.fromiter(chain.from_iterable(getattr(x, name) for x in encoded), np.int64)
+            return np.concatenate([np.zeros(0, np.int64), *(getattr(x, name) for x in encoded)])
 
         def placed(name: str, sizes: Iterable[int], ids: str) -> np.ndarray:
             """Reported ends, counted from the start of the first group."""
@@ -206,8 +211,8 @@ class Aligner:
         index, aligned = self.align(list(dict.fromkeys(chain.from_iterable(split))))
         counts, digests, kept = np.zeros((4, len(texts)), np.int64), [], []
         for row, parts in enumerate(split):
-            at = [index.get(part, -1) for part in parts]
-            if not at or min(at) < 0:
+            at = list(map(index.get, parts))
+            if not at or None in at:
                 digests.append("")
                 continue
             digests.append(hashlib.sha256(b"".join([aligned.texts[i] for i in at])[:-1]).hexdigest())

@@ -7,9 +7,11 @@ import hashlib
 import math
 import random
 import re
+import time
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from tokenizers import Tokenizer
 from freightlens.llm import queries, suffix_tree_model
 from freightlens.llm.conversation_trie import add_up, build_trie
 from freightlens.llm.suffix_tree_model import score_texts
-from freightlens.llm.token_alignment import align_tokenizers, byte_alphabet
+from freightlens.llm.token_alignment import Aligner, align_tokenizers, byte_alphabet
 
 WORD = re.compile(r"[^ \t-\r]+")
 
@@ -200,3 +202,14 @@ def test_alignment_equals_brute_force(spark, most_known):
     assert sum(r.n_a == 0 for r in found) < 30
     if most_known == 1:
         assert align_tokenizers(table.limit(0), *files).count() == 0
+
+
+def test_alignment_starts_no_work_in_other_threads():
+    """Tasks already use every core, so threads of their own would only take time from each other."""
+    definition, model = (Path(queries.tokenizer_file(name)).read_bytes() for name in (queries.BYTE_TOKENIZER, queries.PIECE_MODEL))
+    aligner = Aligner(definition.decode(), model)
+    texts = [" ".join(f"crate{i}" for i in range(low, low + 1000)) for low in range(0, 40_000, 1000)]
+    everywhere, here = time.process_time(), time.thread_time()
+    aligner.describe(texts)
+    here = time.thread_time() - here
+    assert time.process_time() - everywhere < 1.1 * here + 0.02
